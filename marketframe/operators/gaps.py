@@ -87,6 +87,25 @@ def daily_history(clean_bars: DataFrame, as_of, key: str = "symbol") -> DataFram
     return fill_calendar(clean_bars, [key], "date", list(BAR_FIELDS), as_of)
 
 
+def filled_on(clean_bars: DataFrame, day, key: str = "symbol") -> DataFrame:
+    """The daily-history row of every symbol on ``day``, without building the history.
+
+    Each value column is the latest non-null value on or before ``day`` and
+    ``is_filled`` tells whether the symbol has a bar on ``day`` itself. One
+    aggregate per symbol (partial, so combined before the shuffle) replaces
+    the window and calendar expansion that the full history needs.
+    """
+    end = as_date(day)
+    rows = clean_bars.where(F.col("date") <= end)
+    latest = [
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("date"))).alias(c) for c in BAR_FIELDS
+    ]
+    per_symbol = rows.groupBy(key).agg(F.max("date").alias("_last"), *latest)
+    return per_symbol.select(
+        key, end.alias("date"), *BAR_FIELDS, (F.col("_last") != end).alias("is_filled")
+    )
+
+
 def _weekend_days_before(day: Column) -> Column:
     """Saturdays and Sundays strictly before ``day``, counted from Monday 1970-01-05."""
     n = F.datediff(day, F.lit(dt.date(1970, 1, 5)))

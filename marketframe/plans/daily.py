@@ -66,15 +66,24 @@ def symbol_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_ops.symbol_options(catalog(spark, data_dir))
 
 
+def latest_history_rows(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The daily-history row of every instrument on ``as_of``, the history's last date.
+
+    Every series of the history runs to ``as_of``, so its latest date is
+    ``as_of``; the rows come from one aggregate over the clean bars.
+    """
+    return gaps.filled_on(clean_bars(spark, data_dir), resolve_as_of(spark, data_dir, as_of))
+
+
 def index_snapshot(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Latest bar of every world index, rounded for the dashboard table."""
-    return reports.snapshot(history(spark, data_dir, as_of), catalog(spark, data_dir), "world_index")
+    return reports.snapshot(latest_history_rows(spark, data_dir, as_of), catalog(spark, data_dir), "world_index")
 
 
 def currency_snapshot(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Latest bar of every currency pair, without volume."""
     return reports.snapshot(
-        history(spark, data_dir, as_of), catalog(spark, data_dir), "currency", with_volume=False
+        latest_history_rows(spark, data_dir, as_of), catalog(spark, data_dir), "currency", with_volume=False
     )
 
 
@@ -85,9 +94,7 @@ def price_history(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 def history_traces(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """One date-ordered close trace per chart request and requested ticker."""
-    requests = landing.chart_requests(spark, data_dir)
-    rows = reports.price_history(history(spark, data_dir, as_of), requests)
-    return reports.history_traces(rows, requests)
+    return reports.history_traces(history(spark, data_dir, as_of), landing.chart_requests(spark, data_dir))
 
 
 def last_bars(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
