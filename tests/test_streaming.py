@@ -14,14 +14,12 @@ from marketframe.streaming import bar_upserts, trade_bars
 
 def _split_into_files(df, folder: str, order_col: str, parts: int = 4) -> None:
     """Write the (small) table as ``parts`` Parquet files in arrival order, so a stream reads several batches."""
-    import numpy as np
-    import pyarrow as pa
     import pyarrow.parquet as pq
 
-    pdf = df.toPandas().sort_values(order_col, kind="stable").reset_index(drop=True)
-    for i, chunk in enumerate(np.array_split(np.arange(len(pdf)), parts), start=1):
-        table = pa.Table.from_pandas(pdf.iloc[chunk], preserve_index=False)
-        pq.write_table(table, os.path.join(folder, f"batch{i}.parquet"))
+    table = df.orderBy(order_col).toArrow()
+    size = -(-table.num_rows // parts)
+    for i in range(parts):
+        pq.write_table(table.slice(i * size, size), os.path.join(folder, f"batch{i + 1}.parquet"))
 
 
 def _rows(df, cols):
