@@ -199,11 +199,69 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def fit_autoregression(samples: DataFrame, key: str = "symbol") -> DataFrame:
     """One model per symbol with training samples: intercept, coefficients (oldest lag first), n_train."""
-    train = samples.where(F.col("split") == "train").select(F.col(key).alias("symbol"), "lags", "label")
-    models = train.groupBy("symbol").applyInPandas(_fit_group, MODEL_SCHEMA)
+    train = samples.where(F.col("split") == "train")
+    if key != "symbol":
+        train = train.withColumnRenamed(key, "symbol")
+    # Selecting ``symbol`` without an alias keeps its attribute, so the grouped
+    # fit reuses the samples' partitioning by symbol instead of shuffling again.
+    models = train.select("symbol", "lags", "label").groupBy("symbol").applyInPandas(_fit_group, MODEL_SCHEMA)
     return models.withColumnRenamed("symbol", key) if key != "symbol" else models
 
 
+def _sequential_dot(coef: list[float], lags) -> float:
+    """Sum of products in lag order, the same additions as :func:`dot`."""
+    acc = 0.0
+    for c, v in zip(coef, lags):
+        acc += c * float(v)
+    return acc
+
+
+def _fit_predict_last_group(pdf: pd.DataFrame, time_col: str) -> pd.DataFrame:
+    """Fit on one symbol's training samples and score its last row when that row is a test sample."""
+    empty = pd.DataFrame({"symbol": pd.Series(dtype=object), time_col: pd.Series(dtype=object),
+                          "prediction": pd.Series(dtype="float64")})
+    last = pdf[(pdf["split"] == "test") & (pdf["row_index"] == pdf["n"] - 1)]
+    if last.empty:
+        return empty
+    model = _fit_group(pdf[pdf["split"] == "train"])
+    if model.empty:
+        return empty
+    row = last.iloc[0]
+    coef = model["coefficients"].iloc[0]
+    scaled = float(model["intercept"].iloc[0]) + _sequential_dot(coef, row["lags"])
+    lo, hi = float(row["min_value"]), float(row["max_value"])
+    return pd.DataFrame(
+        {"symbol": [row["symbol"]], time_col: [row[time_col]], "prediction": [scaled * (hi - lo) + lo]}
+    )
+
+
+def fit_predict_last(samples: DataFrame, time_col: str = "date") -> DataFrame:
+    """The model's prediction of each symbol's last row, when that row is a test sample, in price units.
+
+    Equal to :func:`fit_autoregression` followed by :func:`predict` on the
+    last sample, but fitted and scored in one grouped pass: the samples are
+    computed once and no model table is joined back. Only training samples
+    and the last row enter the pass, so a group stays bounded by the length
+    of the symbol's series. ``samples`` comes from :func:`lag_samples` keyed
+    by ``symbol``.
+    """
+    needed = samples.where(
+        (F.col("split") == "train") | ((F.col("split") == "test") & (F.col("row_index") == F.col("n") - 1))
+    ).select("symbol", time_col, "split", "row_index", "n", "lags", "label", "min_value", "max_value")
+    schema = T.StructType(
+        [
+            T.StructField("symbol", T.StringType()),
+            T.StructField(time_col, samples.schema[time_col].dataType),
+            T.StructField("prediction", T.DoubleType()),
+        ]
+    )
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _fit_predict_last_group(pdf, time_col)
+
+    return needed.groupBy("symbol").applyInPandas(run, schema)
+
+
 def dot(a: Column, b: Column) -> Column:
     """Sum of element-wise products of two arrays, in order."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
