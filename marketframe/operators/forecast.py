@@ -208,10 +208,12 @@ def fit_autoregression(samples: DataFrame, key: str = "symbol") -> DataFrame:
     return models.withColumnRenamed("symbol", key) if key != "symbol" else models
 
 
-def _sequential_dot(coef: list[float], lags) -> float:
-    """Sum of products in lag order, the same additions as :func:`dot`."""
+def _sequential_dot(coef: list[float], lags) -> float | None:
+    """Sum of products in lag order, the same additions as :func:`dot`; None when a lag is missing."""
     acc = 0.0
     for c, v in zip(coef, lags):
+        if v is None:
+            return None
         acc += c * float(v)
     return acc
 
@@ -227,12 +229,13 @@ def _fit_predict_last_group(pdf: pd.DataFrame, time_col: str) -> pd.DataFrame:
     if model.empty:
         return empty
     row = last.iloc[0]
-    coef = model["coefficients"].iloc[0]
-    scaled = float(model["intercept"].iloc[0]) + _sequential_dot(coef, row["lags"])
-    lo, hi = float(row["min_value"]), float(row["max_value"])
-    return pd.DataFrame(
-        {"symbol": [row["symbol"]], time_col: [row[time_col]], "prediction": [scaled * (hi - lo) + lo]}
-    )
+    total = _sequential_dot(model["coefficients"].iloc[0], row["lags"])
+    prediction = None
+    if total is not None:
+        scaled = float(model["intercept"].iloc[0]) + total
+        lo, hi = float(row["min_value"]), float(row["max_value"])
+        prediction = scaled * (hi - lo) + lo
+    return pd.DataFrame({"symbol": [row["symbol"]], time_col: [row[time_col]], "prediction": [prediction]})
 
 
 def fit_predict_last(samples: DataFrame, time_col: str = "date") -> DataFrame:

@@ -203,3 +203,28 @@ def test_nan_prices_count_as_missing(spark):
     rows = clean_daily_bars(raw).collect()
     assert len(rows) == 1
     assert rows[0].symbol == "A" and rows[0].open is None and rows[0].close == 1.5
+
+
+def test_fused_fit_and_score_equals_model_join(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    rows = []
+    # Random walks: A plain, B too short for test samples, C missing an early close,
+    # D missing a close among its last lags, E missing so many that no training sample is complete.
+    missing = {"C": lambda i: i == 5, "D": lambda i: i == 500, "E": lambda i: i % 37 == 5}
+    for sym, n in (("A", 700), ("B", 120), ("C", 520), ("D", 530), ("E", 520)):
+        level = 50.0
+        for i in range(n):
+            level += rng.normal()
+            close = None if missing.get(sym, lambda i: False)(i) else float(level)
+            rows.append((sym, D(2001, 1, 1) + dt.timedelta(days=i), close))
+    df = spark.createDataFrame(rows, "symbol string, date date, close double")
+    from marketframe.plans.forecasting import _last_test_prediction
+
+    series = fc.scaled_series(df)
+    joined = _last_test_prediction(series, fc.fit_autoregression(fc.lag_samples(series))).collect()
+    fused = fc.fit_predict_last(fc.lag_samples(series)).collect()
+    assert sorted(map(tuple, joined)) == sorted(map(tuple, fused))
+    assert {r.symbol for r in fused} == {"A", "C", "D"}
+    assert [r.prediction for r in fused if r.symbol == "D"] == [None]
