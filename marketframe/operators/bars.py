@@ -193,6 +193,26 @@ def trades_to_interval_bars(trades: DataFrame, minutes: int = 5) -> DataFrame:
     )
 
 
+def late_trade_summary(late: DataFrame) -> DataFrame:
+    """Per symbol and trade day: how many trades arrived too late, and how late.
+
+    ``late`` holds trade rows set aside for arriving after their cutoff
+    (see :func:`late_cutoff`), copies included; each trade id counts once,
+    by its first copy. Lateness is measured in hours past the cutoff. The
+    aggregates are partial, so a symbol-day with many late trades is combined
+    before the shuffle.
+    """
+    trades = unique_trades(late.select("trade_id", "symbol", "ts", "received_at"))
+    hours = F.timestamp_diff("MICROSECOND", late_cutoff(F.col("ts")), F.col("received_at")) / 3.6e9
+    return trades.groupBy("symbol", F.to_date("ts").alias("date")).agg(
+        F.count("*").alias("late_trades"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+        F.avg(hours).alias("mean_hours_late"),
+        F.max(hours).alias("max_hours_late"),
+    )
+
+
 def trade_rejections(raw: DataFrame) -> DataFrame:
     """Trades set aside for the feed operators, each with the first reason that applies.
 

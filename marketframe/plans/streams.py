@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.operators import bars as bar_ops
 from marketframe.plans.common import out_path
 from marketframe.sources.landing import landing_path
 from marketframe.streaming import bar_upserts, trade_bars
@@ -38,3 +39,14 @@ def stream_bar_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars table kept current from streamed vendor deliveries."""
     source, pattern = landing_stream_source(data_dir, "daily_bars")
     return bar_upserts.run_bar_upserts(spark, source, out_path(spark, data_dir, "stream_bars"), pattern)
+
+
+def stream_trade_bars_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and trade day, the trades the trade-bar stream set aside as late, and how late.
+
+    Brings the stream up to date first (files already committed in its
+    checkpoint are not read again), then summarizes its side output.
+    """
+    tables = out_path(spark, data_dir, "stream_trade_bars")
+    stream_trade_bars(spark, data_dir)
+    return bar_ops.late_trade_summary(trade_bars.late_trades(spark, tables))
