@@ -5,12 +5,13 @@ DataFrame of daily rows keyed by ``(symbol, date)``. Rolling, cumulative and
 lagged indicators are native window expressions over one window
 specification, ``partitionBy(symbol).orderBy(date)``, so they share a single
 shuffle and sort. Recursive ones (exponential and Wilder averages, KAMA,
-parabolic SAR) come from one grouped pandas pass per symbol placed after
-the windows: the windows leave rows clustered by symbol and sorted by date,
-which is what the grouped pass needs, so the whole set costs one shuffle by
-symbol (none when the input is already partitioned by symbol, as the output
-of ``daily_history`` is). Placing the pass first would cost a second shuffle,
-because Spark cannot tell that a grouped-map output is still partitioned.
+parabolic SAR) come from one grouped pandas pass per symbol placed in front
+of the windows, so only the bar columns travel to Python and back. Spark
+cannot tell that the grouped output is still clustered by symbol, so the
+windows shuffle it once more by symbol; placing the pass after the windows
+would save that shuffle but send the roughly fifty window columns through
+Python in both directions, which measured about 40% slower over the whole
+set.
 
 Conventions: ``X[k]`` is the value k rows earlier; n-row windows end at the
 row, use the rows available at the start and skip nulls. An undefined value
@@ -388,11 +389,11 @@ def add_indicators(
     window_families = {f for f in families if f in WINDOW_FAMILIES}
     base = list(df.columns)
     out = df if date_col == "date" else df.withColumnRenamed(date_col, "date")
+    if scan_families:
+        out = _scan(out, scan_families, key)
     if window_families:
         out, produced = _windowed(out, window_families, key, "date")
         out = _fill(out, produced, key, "date")
-    if scan_families:
-        out = _scan(out, scan_families, key)
     if date_col != "date":
         out = out.withColumnRenamed("date", date_col)
     return out.select(*base, *wanted)
