@@ -97,6 +97,16 @@ def history_traces(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return reports.history_traces(history(spark, data_dir, as_of), landing.chart_requests(spark, data_dir))
 
 
+def history_year_chunks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The daily closes as one sorted array per instrument and year, written as the chunk table.
+
+    This is the stored form chart traces are cut from: a request for a year
+    range reads one row per instrument and year instead of one per day.
+    """
+    chunks = reports.year_chunks(history(spark, data_dir, as_of))
+    return sinks.write_table(chunks, out_path(spark, data_dir, "history_chunks"), sort_within=["symbol", "year"])
+
+
 def last_bars(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` latest clean bars of every instrument."""
     return reports.last_rows(clean_bars(spark, data_dir), n).select("symbol", "date", "close", "rank")

@@ -228,3 +228,23 @@ def test_fused_fit_and_score_equals_model_join(spark):
     assert sorted(map(tuple, joined)) == sorted(map(tuple, fused))
     assert {r.symbol for r in fused} == {"A", "C", "D"}
     assert [r.prediction for r in fused if r.symbol == "D"] == [None]
+
+
+def test_year_chunks_round_trip_to_the_history(spark):
+    rows = [
+        ("A", D(2020, 12, 30), 1.0),
+        ("A", D(2020, 12, 31), None),
+        ("A", D(2021, 1, 1), 3.0),
+        ("A", D(2021, 1, 2), 3.0),
+        ("B", D(2021, 6, 1), 7.5),
+    ]
+    history = spark.createDataFrame(rows, "symbol string, date date, close double")
+    chunks = reports.year_chunks(history)
+    got = {(r.symbol, r.year): [(e.date, e.close) for e in r.chunk] for r in chunks.collect()}
+    assert got == {
+        ("A", 2020): [(D(2020, 12, 30), 1.0), (D(2020, 12, 31), None)],
+        ("A", 2021): [(D(2021, 1, 1), 3.0), (D(2021, 1, 2), 3.0)],
+        ("B", 2021): [(D(2021, 6, 1), 7.5)],
+    }
+    back = chunks.select("symbol", F.inline("chunk"))
+    assert back.exceptAll(history).isEmpty() and history.exceptAll(back).isEmpty()
