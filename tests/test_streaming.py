@@ -55,3 +55,52 @@ def test_bar_upsert_stream_matches_batch_ingest(spark, sf0001):
     assert got_rows == _rows(bar_ops.clean_daily_bars(raw), cols)
     again = bar_upserts.run_bar_upserts(spark, src, tables, "*.parquet")
     assert _rows(again, cols) == got_rows
+
+
+def _late_report_by_hand(rows) -> dict:
+    """Per (symbol, trade day): late trade count, first and last arrival, mean and max hours late."""
+    import datetime as dt
+
+    first_copy = {}
+    for r in rows:
+        cutoff = dt.datetime.combine(r.ts.date() + dt.timedelta(days=2), dt.time())
+        if r.received_at > cutoff:
+            best = first_copy.get(r.trade_id)
+            if best is None or (r.received_at, r.ts) < (best.received_at, best.ts):
+                first_copy[r.trade_id] = r
+    groups: dict = {}
+    for r in first_copy.values():
+        cutoff = dt.datetime.combine(r.ts.date() + dt.timedelta(days=2), dt.time())
+        hours = (r.received_at - cutoff) / dt.timedelta(hours=1)
+        groups.setdefault((r.symbol.strip().upper(), r.ts.date()), []).append((r.received_at, hours))
+    return {
+        key: (len(v), min(a for a, _ in v), max(a for a, _ in v), sum(h for _, h in v) / len(v), max(h for _, h in v))
+        for key, v in groups.items()
+    }
+
+
+def test_late_report_matches_a_hand_count_over_split_files(spark):
+    import pytest
+
+    from marketframe.plans.streams import stream_trade_bars_late_report
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    raw = landing.trades(spark, odd)
+    # A landing folder whose trade table is a folder of four files, streamed as four batches.
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(landing.landing_path(src, "trades"))
+    _split_into_files(raw, landing.landing_path(src, "trades"), "received_at")
+    expected = _late_report_by_hand(raw.select("trade_id", "symbol", "ts", "received_at").collect())
+    assert expected
+    for _ in range(2):  # the second run finds nothing new and reports the same
+        got = {
+            (r.symbol, r.date): (
+                r.late_trades, r.first_received_at, r.last_received_at, r.mean_hours_late, r.max_hours_late
+            )
+            for r in stream_trade_bars_late_report(spark, src).collect()
+        }
+        assert set(got) == set(expected)
+        for key, (n, first, last, mean, top) in expected.items():
+            assert got[key][:3] == (n, first, last)
+            assert got[key][3] == pytest.approx(mean, rel=1e-9)
+            assert got[key][4] == pytest.approx(top, rel=1e-9)
