@@ -25,10 +25,11 @@ from marketframe.sources import schemas
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace the partitions ``df`` touches, one file per partition and batch.
 
-    Clustering the rows on the partition columns first means a batch that
-    spans many days writes one file per day instead of one per day and input
-    split. A batch is bounded by ``files_per_batch`` landed files, so the
-    rows of one day stay a bounded amount for the task that writes them.
+    Clustering the rows on the partition columns first spreads a batch that
+    spans many days over all shuffle partitions, and a batch in any arrival
+    order writes one file per day instead of one per day and input split. A
+    batch is bounded by ``files_per_batch`` landed files, so the rows of one
+    day stay a bounded amount for the task that writes them.
     """
     (
         df.repartition(*partition_by)
