@@ -282,3 +282,168 @@ def test_indicators_match_plain_loops(spark):
         want = [math.nan if v is None else v for v in values]
         have = [math.nan if v is None else v for v in got[name].tolist()]
         assert have == pytest.approx(want, rel=1e-9, abs=1e-9, nan_ok=True), name
+
+
+def _mean(values):
+    return sum(values) / len(values) if values else None
+
+
+def _roll(x, i, n, f):
+    """``f`` over the present values of the ``n`` rows ending at ``i``; None when there are none."""
+    values = _avail(x, i, n)
+    return f(values) if values else None
+
+
+def _pstdev(values):
+    m = sum(values) / len(values)
+    return math.sqrt(sum((v - m) ** 2 for v in values) / len(values))
+
+
+def _flag(cond_value):
+    return None if cond_value is None else (1.0 if cond_value else 0.0)
+
+
+def _sub(a, b):
+    return None if a is None or b is None else a - b
+
+
+def _band_family(prefix, C, mid, half, i_range, ex_raw):
+    """Centre, bands, width, position and breach flags for one band indicator."""
+    m, hi, lo, w, p, fh, fl = ([] for _ in range(7))
+    for i in i_range:
+        c, h = mid[i], half[i]
+        up = None if c is None or h is None else c + h
+        dn = None if c is None or h is None else c - h
+        m.append(c)
+        hi.append(up)
+        lo.append(dn)
+        w.append(None if up is None else _div(100 * (up - dn), c))
+        p.append(None if up is None or C[i] is None else _div(C[i] - dn, up - dn))
+        fh.append(None if up is None or C[i] is None else _flag(C[i] > up))
+        fl.append(None if dn is None or C[i] is None else _flag(C[i] < dn))
+    for suffix, values in zip(("c", "h", "l", "w", "p", "hi", "li"), (m, hi, lo, w, p, fh, fl)):
+        ex_raw[f"{prefix}{suffix}"] = values
+
+
+def _expected_window_and_average_families(rows):
+    H = [r[0] for r in rows]
+    L = [r[1] for r in rows]
+    C = [r[2] for r in rows]
+    V = [r[3] for r in rows]
+    n = len(rows)
+    idx = range(n)
+    c1 = [_lag(C, i, 1) for i in idx]
+    dC = [_sub(C[i], c1[i]) for i in idx]
+    TP = [None if C[i] is None else (H[i] + L[i] + C[i]) / 3 for i in idx]
+    CLV = [0.0 if H[i] == L[i] else (None if C[i] is None else (2 * C[i] - H[i] - L[i]) / (H[i] - L[i])) for i in idx]
+    ex = {}
+
+    # Volume family: accumulation/distribution, Chaikin money flow, force index, ease of movement, VWAP.
+    mfv = [None if CLV[i] is None else CLV[i] * V[i] for i in idx]
+    adi, acc = [], None
+    for v in mfv:
+        if v is not None:
+            acc = v if acc is None else acc + v
+        adi.append(acc)
+    ex["volume_adi"] = _fill(adi, 0.0)
+    ex["volume_cmf"] = _fill([_div(_roll(mfv, i, 20, sum), sum(V[max(0, i - 19) : i + 1])) for i in idx], 0.0)
+    ex["volume_fi"] = _fill(_ema([None if d is None else d * V[i] for i, d in enumerate(dC)], 13), 0.0)
+    em = [None if i == 0 else _div(1e8 * ((H[i] - H[i - 1]) + (L[i] - L[i - 1])) * (H[i] - L[i]), 2 * V[i]) for i in idx]
+    ex["volume_em"] = _fill(em, 0.0)
+    ex["volume_sma_em"] = _fill([_roll(em, i, 14, _mean) for i in idx], 0.0)
+    tpv = [None if TP[i] is None else TP[i] * V[i] for i in idx]
+    ex["volume_vwap"] = _fill([_div(_roll(tpv, i, 14, sum), sum(V[max(0, i - 13) : i + 1])) for i in idx], 0.0)
+
+    # Bollinger (20 days, 2 deviations) and Keltner (10 days) bands.
+    raw = {}
+    bb_mid = [_roll(C, i, 20, _mean) for i in idx]
+    bb_half = [_roll(C, i, 20, lambda v: 2 * _pstdev(v)) for i in idx]
+    _band_family("volatility_bb", C, bb_mid, bb_half, idx, raw)
+    raw["volatility_bbm"] = raw.pop("volatility_bbc")
+    kc_mid = [_roll(TP, i, 10, _mean) for i in idx]
+    kc_half = [_mean([H[j] - L[j] for j in range(max(0, i - 9), i + 1)]) for i in idx]
+    _band_family("volatility_kc", C, kc_mid, kc_half, idx, raw)
+    for name, values in raw.items():
+        ex[name] = _fill(values, 0.0)
+
+    # Donchian channel (20 days).
+    dcl = [min(L[max(0, i - 19) : i + 1]) for i in idx]
+    dch = [max(H[max(0, i - 19) : i + 1]) for i in idx]
+    ex["volatility_dcl"], ex["volatility_dch"] = dcl, dch
+    ex["volatility_dcm"] = [(a + b) / 2 for a, b in zip(dch, dcl)]
+    ex["volatility_dcw"] = _fill([_div(100 * (dch[i] - dcl[i]), _roll(C, i, 20, _mean)) for i in idx], 0.0)
+    ex["volatility_dcp"] = _fill([None if C[i] is None else _div(C[i] - dcl[i], dch[i] - dcl[i]) for i in idx], 0.0)
+
+    # Ichimoku lines; undefined values fall back to the row's close.
+    def mid(k):
+        return [(max(H[max(0, i - k + 1) : i + 1]) + min(L[max(0, i - k + 1) : i + 1])) / 2 for i in idx]
+
+    m9, m26, m52 = mid(9), mid(26), mid(52)
+    span_a = [(a + b) / 2 for a, b in zip(m9, m26)]
+    ex["trend_ichimoku_conv"], ex["trend_ichimoku_base"] = m9, m26
+    ex["trend_ichimoku_a"], ex["trend_ichimoku_b"] = span_a, m52
+    ex["trend_visual_ichimoku_a"] = _fill([_lag(span_a, i, 26) for i in idx], C)
+    ex["trend_visual_ichimoku_b"] = _fill([_lag(m52, i, 26) for i in idx], C)
+
+    # Stochastic oscillator, Williams %R, awesome oscillator, rate of change, Aroon difference.
+    ll = [min(L[max(0, i - 13) : i + 1]) for i in idx]
+    hh = [max(H[max(0, i - 13) : i + 1]) for i in idx]
+    stoch = [None if C[i] is None else _div(100 * (C[i] - ll[i]), hh[i] - ll[i]) for i in idx]
+    ex["momentum_stoch"] = _fill(stoch, 50.0)
+    ex["momentum_stoch_signal"] = _fill([_roll(stoch, i, 3, _mean) for i in idx], 50.0)
+    ex["momentum_wr"] = _fill([None if C[i] is None else _div(-100 * (hh[i] - C[i]), hh[i] - ll[i]) for i in idx], -50.0)
+    mids = [(H[i] + L[i]) / 2 for i in idx]
+    ex["momentum_ao"] = [_mean(mids[max(0, i - 4) : i + 1]) - _mean(mids[max(0, i - 33) : i + 1]) for i in idx]
+    ex["momentum_roc"] = _fill(
+        [None if _lag(C, i, 12) is None or C[i] is None else 100 * (_div(C[i], _lag(C, i, 12)) - 1) for i in idx], 0.0
+    )
+
+    def first_position(window, pick):
+        present = [v for v in window if v is not None]
+        return None if not present else window.index(pick(present)) + 1
+
+    up = [first_position(C[max(0, i - 24) : i + 1], max) for i in idx]
+    down = [first_position(C[max(0, i - 24) : i + 1], min) for i in idx]
+    ex["trend_aroon_ind"] = _fill([None if u is None else 100 * u / 25 - 100 * d / 25 for u, d in zip(up, down)], 0.0)
+
+    # Averages of close: simple and exponential, undefined values falling back to the close.
+    ex["trend_sma_fast"] = _fill([_roll(C, i, 12, _mean) for i in idx], C)
+    ex["trend_sma_slow"] = _fill([_roll(C, i, 26, _mean) for i in idx], C)
+    e12, e26 = _ema(C, 12), _ema(C, 26)
+    ex["trend_ema_fast"], ex["trend_ema_slow"] = _fill(e12, C), _fill(e26, C)
+
+    # MACD and the percentage price and volume oscillators with their 9-day signals.
+    line = [_sub(a, b) for a, b in zip(e12, e26)]
+    signal = _ema(line, 9)
+    ex["trend_macd"], ex["trend_macd_signal"] = _fill(line, 0.0), _fill(signal, 0.0)
+    ex["trend_macd_diff"] = _fill([_sub(a, b) for a, b in zip(line, signal)], 0.0)
+    for name, x in (("momentum_ppo", C), ("momentum_pvo", V)):
+        fast, slow = _ema(x, 12), _ema(x, 26)
+        osc = [None if a is None or b is None else _div(100 * (a - b), b) for a, b in zip(fast, slow)]
+        sig = _ema(osc, 9)
+        ex[name], ex[f"{name}_signal"] = _fill(osc, 0.0), _fill(sig, 0.0)
+        ex[f"{name}_hist"] = _fill([_sub(a, b) for a, b in zip(osc, sig)], 0.0)
+
+    # Returns.
+    ex["others_dr"] = _fill([None if c1[i] is None or C[i] is None else 100 * (_div(C[i], c1[i]) - 1) for i in idx], 0.0)
+    ex["others_dlr"] = _fill(
+        [None if c1[i] is None or C[i] is None else 100 * math.log(C[i] / c1[i]) for i in idx], 0.0
+    )
+    first = next(v for v in C if v is not None)
+    ex["others_cr"] = _fill([None if C[i] is None else 100 * (C[i] / first - 1) for i in idx], 0.0)
+    return ex
+
+
+@pytest.mark.parametrize("seed", [3, 11])
+def test_window_and_average_families_match_plain_loops(spark, seed):
+    rows = _series(n=140, seed=seed)
+    df = spark.createDataFrame(
+        [("Z", dt.date(2020, 1, 1) + dt.timedelta(days=i), h, lo, c, v) for i, (h, lo, c, v) in enumerate(rows)],
+        "symbol string, date date, high double, low double, close double, volume double",
+    )
+    expected = _expected_window_and_average_families(rows)
+    got = add_indicators(df, sorted(expected)).orderBy("date").toPandas()
+    for name, values in expected.items():
+        want = [math.nan if v is None else v for v in values]
+        have = [math.nan if v is None else v for v in got[name].tolist()]
+        assert have == pytest.approx(want, rel=1e-9, abs=1e-9, nan_ok=True), name
