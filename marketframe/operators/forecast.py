@@ -13,8 +13,9 @@ The pipeline for every symbol at once:
 Only step 4 leaves the JVM: one grouped pandas call per symbol whose input is
 the symbol's training samples, bounded by the length of its series (one row
 per day or per hour), never by the size of the raw data. The models are a
-small table joined back on ``symbol``; since samples and models are both
-partitioned by symbol the join needs no further shuffle.
+small table (one row per symbol) joined back on ``symbol``. When only each
+symbol's last prediction is needed, :func:`fit_predict_last` fits and scores
+in the same grouped call instead, so the samples are built once.
 """
 
 from __future__ import annotations
