@@ -107,6 +107,7 @@ def _expected(rows):
     k = [(lambda a: sum(a) / len(a) if a else None)(_avail(st, i, 3)) for i in range(n)]
     d = [(lambda a: sum(a) / len(a) if a else None)(_avail(k, i, 3)) for i in range(n)]
     ex["momentum_stoch_rsi"], ex["momentum_stoch_rsi_d"] = _fill(st, 0.0), _fill(d, 0.0)
+    ex["momentum_stoch_rsi_k"] = _fill(k, 0.0)
 
     # ATR
     TR = [_tr(H, L, C, i) for i in range(n)]
@@ -130,6 +131,7 @@ def _expected(rows):
     neg = [None if a is None or b is None or b == 0 else 100 * a / b for a, b in zip(_wilder(mdm, 14), wtr)]
     dx = [None if p is None or q is None or p + q == 0 else 100 * abs(p - q) / (p + q) for p, q in zip(pos, neg)]
     ex["trend_adx"], ex["trend_adx_pos"] = _fill(_wilder(dx, 14), 0.0), _fill(pos, 0.0)
+    ex["trend_adx_neg"] = _fill(neg, 0.0)
 
     # KAMA
     kama, kv = [], None
@@ -224,6 +226,7 @@ def _expected(rows):
         vp.append(_div(sum(plus), trs) if plus else None)
         vn.append(_div(sum(minus), trs) if minus else None)
     ex["trend_vortex_ind_pos"], ex["trend_vortex_ind_neg"] = _fill(vp, 1.0), _fill(vn, 1.0)
+    ex["trend_vortex_ind_diff"] = _fill([None if a is None or b is None else a - b for a, b in zip(vp, vn)], 0.0)
 
     # TRIX, mass index, TSI, STC
     e3 = _ema(_ema(_ema(C, 15), 15), 15)
