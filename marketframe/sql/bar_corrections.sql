@@ -23,7 +23,7 @@ per_day AS (
   SELECT symbol, date, count(*) AS deliveries,
     count(DISTINCT (open, high, low, close, adj_close, volume)) AS variants,
     min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
-    arg_min(close, (loaded_at, -coalesce(close, -'infinity'::DOUBLE))) AS first_close
+    arg_min_null(close, (loaded_at, -coalesce(close, -'infinity'::DOUBLE))) AS first_close
   FROM distinct_rows GROUP BY symbol, date
 )
 SELECT p.symbol, p.date, p.deliveries, p.first_loaded_at, p.last_loaded_at, p.first_close, c.close AS kept_close
