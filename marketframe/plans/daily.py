@@ -118,8 +118,15 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_series(spark: SparkSession, data_dir: str, symbol: str = SERIES_SYMBOL) -> DataFrame:
-    """Clean bars of one named instrument."""
-    rows = clean_bars(spark, data_dir).where(F.col("symbol") == symbol)
+    """Clean bars of one named instrument.
+
+    Landed tickers may carry surrounding spaces, so the exact test runs on the
+    trimmed ticker; a raw ticker equal to ``symbol`` once trimmed always
+    contains it, and that weaker test is handed to the Parquet reader as a
+    pushed string filter, so other instruments' rows are dropped in the scan.
+    """
+    raw = landing.daily_bars(spark, data_dir).where(F.col("symbol").contains(symbol))
+    rows = bar_ops.clean_daily_bars(raw).where(F.col("symbol") == symbol)
     return rows.select("symbol", "date", "open", "high", "low", "close", "adj_close", "volume")
 
 
