@@ -9,6 +9,7 @@ describes, not the wall clock, so reruns give the same answer.
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,20 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_ops.clean_daily_bars(landing.daily_bars(spark, data_dir))
 
 
+def clean_bars_of(spark: SparkSession, data_dir: str, symbols: list[str]) -> DataFrame:
+    """Clean bars of the listed instruments only, with the ticker test pushed into the scan.
+
+    Landed tickers may carry surrounding spaces, so the exact test runs on the
+    trimmed ticker; a raw ticker equal to a listed one once trimmed always
+    contains it, and that weaker test goes to the Parquet reader as pushed
+    string filters, so other instruments' rows are dropped in the scan.
+    """
+    raw = landing.daily_bars(spark, data_dir)
+    mentions = reduce(lambda a, b: a | b, [F.col("symbol").contains(s) for s in symbols], F.lit(False))
+    bars = bar_ops.clean_daily_bars(raw.where(mentions))
+    return bars.where(F.col("symbol").isin(list(symbols)))
+
+
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_ops.instrument_catalog(landing.ticker_lists(spark, data_dir))
 

@@ -16,6 +16,7 @@ from marketframe.operators import gaps, reports, reshape
 from marketframe.plans.common import (
     catalog,
     clean_bars,
+    clean_bars_of,
     history,
     out_path,
     resolve_as_of,
@@ -118,15 +119,8 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_series(spark: SparkSession, data_dir: str, symbol: str = SERIES_SYMBOL) -> DataFrame:
-    """Clean bars of one named instrument.
-
-    Landed tickers may carry surrounding spaces, so the exact test runs on the
-    trimmed ticker; a raw ticker equal to ``symbol`` once trimmed always
-    contains it, and that weaker test is handed to the Parquet reader as a
-    pushed string filter, so other instruments' rows are dropped in the scan.
-    """
-    raw = landing.daily_bars(spark, data_dir).where(F.col("symbol").contains(symbol))
-    rows = bar_ops.clean_daily_bars(raw).where(F.col("symbol") == symbol)
+    """Clean bars of one named instrument, read with the ticker test pushed into the scan."""
+    rows = clean_bars_of(spark, data_dir, [symbol])
     return rows.select("symbol", "date", "open", "high", "low", "close", "adj_close", "volume")
 
 
@@ -155,5 +149,5 @@ def profile_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_matrix(
     spark: SparkSession, data_dir: str, field: str = MATRIX_FIELD, tickers=MATRIX_TICKERS
 ) -> DataFrame:
-    """One field of clean bars as a date-by-ticker matrix."""
-    return reshape.field_matrix(clean_bars(spark, data_dir), field, list(tickers))
+    """One field of clean bars as a date-by-ticker matrix; only the listed tickers' rows are read."""
+    return reshape.field_matrix(clean_bars_of(spark, data_dir, list(tickers)), field, list(tickers))
