@@ -118,7 +118,7 @@ def pack(
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "piece", "ids_crc32"], kind="stable", ignore_index=True)
         bins, offsets = best_fit(rows["length"].to_numpy(), tokens, documents, attention, weights, rule)
-        return rows.assign(sequence_id=(rows["group"] << 32) + bins, offset=offsets).drop(columns="group")
+        return rows.assign(sequence_id=rows["group"].to_numpy() * (1 << 32) + bins, offset=offsets).drop(columns="group")
 
     fields = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long"
     group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(max(groups, 1)).cast("long"))
