@@ -98,8 +98,9 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, share
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``;
     other columns are ignored. Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside a
-    phrase), ``n_items`` and ``items`` (the items found, sorted as strings) and
-    ``contaminated``: at least one word in ``share`` is hit. Letters A-Z count as lower
+    phrase), ``n_items`` and ``items`` (the items found, sorted as strings), ``contaminated``
+    (at least one word in ``share`` is hit) and ``text_key`` (a hash that tells rows with
+    one id apart). Letters A-Z count as lower
     case. Null or empty texts and items have no words and match nothing. Rows that repeat
     an id are judged each by its own text.
     """
@@ -121,6 +122,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, share
         F.size(named).cast("long").alias("n_items"),
         named.alias("items"),
         ((n_hit > 0) & (share * n_hit >= F.col("n_words"))).alias("contaminated"),
+        F.col("key").alias("text_key"),
     )
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm.common import read_table, small, stored
+from marketframe.llm.common import read_table, small, stored, text_key
 from marketframe.llm.components import connected_components
 from marketframe.llm.words import WordHasher, mix
 
@@ -31,7 +31,7 @@ BANDS = 2 * HASHES // BAND_VALUES
 #: a bit differs with probability 0.1; more than 36 differ once in about ten million pairs.
 SKETCH_BITS = 36
 
-SIGNATURE = "doc_id long, n_shingles long, node long, low long, high long, bands array<long>"
+SIGNATURE = "doc_id long, text_key long, n_shingles long, node long, low long, high long, bands array<long>"
 
 
 def _shingle_sets(texts: pa.Array, words: int, hasher: WordHasher) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -55,7 +55,7 @@ def _signatures(words: int):
         hasher = WordHasher(lower=True)
         seeds = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64)).astype(np.uint32)
         for batch in batches:
-            for first, sizes, shingles in _shingle_sets(batch.column(1), words, hasher):
+            for first, sizes, shingles in _shingle_sets(batch.column(2), words, hasher):
                 full = np.flatnonzero(sizes)
                 starts = (np.cumsum(sizes) - sizes)[full]
                 values = np.zeros((2 * HASHES, len(full)), np.uint32)
@@ -77,6 +77,7 @@ def _signatures(words: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, len(sizes)).cast(pa.int64()),
+                        batch.column(1).slice(first, len(sizes)),
                         pa.array(sizes.astype(np.int64)),
                         pa.array(nodes.view(np.int64), mask=sizes == 0),
                         pa.array(sketch[:, 0]),
@@ -86,7 +87,7 @@ def _signatures(words: int):
                             pa.array(bands.T.reshape(-1).view(np.int64)),
                         ),
                     ],
-                    ["doc_id", "n_shingles", "node", "low", "high", "bands"],
+                    ["doc_id", "text_key", "n_shingles", "node", "low", "high", "bands"],
                 )
 
     return run
@@ -150,14 +151,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one
     row per document: ``doc_id``, ``n_shingles`` (distinct shingles), ``component_id``
-    (the smallest doc_id reachable over links, itself included) and ``kept``
-    (``doc_id = component_id``). Letters A-Z count as lower case. A text with fewer
+    (the smallest doc_id reachable over links, itself included), ``text_key`` (a hash that
+    tells rows with one id apart) and ``kept`` (``doc_id = component_id``). Letters A-Z count as lower case. A text with fewer
     words is one shingle. Null texts and texts without words have no shingles and
     no links. Rows that repeat a doc_id are judged each by its own text. An empty
     table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
-    signed = stored(docs.mapInArrow(_signatures(words), SIGNATURE))
+    signed = stored(docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text").mapInArrow(_signatures(words), SIGNATURE))
     nodes = stored(
         signed.where("n_shingles > 0")
         .groupBy("node")
@@ -200,13 +201,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     heads = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     heads = grouped.join(heads, "root").select("node", "component_id")
     return (
-        signed.select("doc_id", "n_shingles", "node")
+        signed.select("doc_id", "n_shingles", "node", "text_key")
         .join(heads, "node", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key")
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their two-word shingles."""
-    return near_duplicates(read_table(spark, folder, "documents"), words=2, percent=80)
+    found = near_duplicates(read_table(spark, folder, "documents"), words=2, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
