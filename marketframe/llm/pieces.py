@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 
 from marketframe.llm.common import worker_cache
 
-#: Pieces that one worker remembers; when full it starts anew, which costs time and changes no result.
-KNOWN_PIECES = 1_000_000
+#: Pieces that one worker remembers, twice over: a full table is set aside, and what recurs is taken from it.
+KNOWN_PIECES = 800_000
 #: ASCII marks that a tokenizer always parts from a letter before them.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
@@ -39,6 +39,7 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.aside: dict[str, bytes] = {}
         self.bare: dict[str, bytes] = {}
         #: Whether a space before a word belongs to its first token.
         self.spaced = self._ids([" a"]) != self._ids(["a"])
@@ -65,16 +66,21 @@ class PieceTokenizer:
             out += [raw[4 * a + 4 : 4 * b] for a, b in zip(bounds, bounds[1:])]
         return out
 
-    def _learn(self, cache: dict[str, bytes], new: Iterable[str], lead: str) -> None:
+    def _learn(self, cache: dict[str, bytes], new: set[str], lead: str) -> None:
         """Add ``new`` pieces to ``cache``; a word and the marks after it are learnt apart."""
-        whole, cut = [], []
+        whole, cut, joined = [], [], "\n".join(new)
+        special = [s for s in self.special if s in joined]
         for piece in new:
             word = piece.rstrip(MARKS)
-            if word and len(word) < len(piece) and word[-1].isalpha() and not any(s in piece for s in self.special):
+            if word and len(word) < len(piece) and word[-1].isalpha() and not (special and any(s in piece for s in special)):
                 cut.append((piece, word, piece[len(word) :]))
             else:
                 whole.append(piece)
         words = {w for _, w, _ in cut}.difference(cache, whole)
+        if lead or not self.spaced:
+            again = words.intersection(self.aside)
+            cache.update((w, self.aside[w]) for w in again)
+            words -= again
         whole += words
         cache.update(zip(whole, self._many([lead + p for p in whole])))
         ends = list({m for _, _, m in cut}.difference(self.bare))
@@ -85,11 +91,14 @@ class PieceTokenizer:
     def prepare(self, texts: list[list[str]]) -> None:
         """Learn whatever the cut texts hold that is new."""
         if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
+            self.known, self.aside = {}, self.known
         if len(self.bare) > KNOWN_PIECES:
             self.bare.clear()
         lead = " " if self.spaced else ""
-        self._learn(self.known, set().union(*(t[1:] for t in texts)).difference(self.known), lead)
+        new = set().union(*(t[1:] for t in texts)).difference(self.known)
+        again = new.intersection(self.aside)
+        self.known.update((p, self.aside[p]) for p in again)
+        self._learn(self.known, new.difference(again), lead)
         self._learn(self.bare, {t[0] for t in texts}.difference(self.bare), "")
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
