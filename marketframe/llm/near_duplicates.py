@@ -6,9 +6,10 @@ plain MinHash. Either value of two sets agrees with a probability equal to their
 Jaccard similarity. Bands of five values name buckets; documents that share a
 bucket are candidates, and a link counts only after the full shingle sets agree.
 
-Large groups of copies never meet as pairs: documents with equal sets are one
-node, each bucket first links its nodes to one hub, and only nodes that this
-leaves outside the hub's component are compared with the rest of their bucket.
+Large groups of copies never meet as pairs. Documents with equal sets are one node,
+and each bucket first links its nodes to one hub. What this leaves apart, though its
+sketches are near, is compared in blocks of full sets, and a block returns one link
+for each node at most. Only nodes that share a bucket by chance are left to meet as pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ BANDS = 2 * HASHES // BAND_VALUES
 #: Differing bits, of 2 * HASHES, up to which a pair goes on to the exact test. At a similarity of 0.8
 #: a bit differs with probability 0.1; more than 36 differ once in about ten million pairs.
 SKETCH_BITS = 36
+#: Nodes on either side of a block.
+BLOCK = 512
 
 SIGNATURE = "doc_id long, text_key long, n_shingles long, node long, low long, high long, bands array<long>"
 
@@ -126,14 +129,17 @@ def _alike(pairs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _sets_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(node, shingles) for the wanted nodes, read from one document of each."""
+    owners = stored(nodes.join(wanted.select("node").distinct(), "node", "left_semi").select("doc_id").distinct())
+    texts = docs.join(small(owners), "doc_id", "left_semi").select("doc_id", "text")
+    return stored(texts.mapInArrow(_sets(words), "node long, shingles array<long>").dropDuplicates(["node"]))
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    owners = stored(nodes.join(wanted, "node", "left_semi").select("doc_id").distinct())
-    texts = docs.join(small(owners), "doc_id", "left_semi").select("doc_id", "text")
-    sets = stored(
-        texts.mapInArrow(_sets(words), "node long, shingles array<long>").dropDuplicates(["node"])
-    )
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+    sets = _sets_of(docs, nodes, wanted, words)
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
     both = F.size(F.array_intersect("a_set", "b_set"))
@@ -146,6 +152,49 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, words: int,
     )
 
 
+def _links_in_blocks(docs: DataFrame, near: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between components that lie in one cluster; ``near`` has node, root and cluster.
+
+    In each cluster, the nodes outside its largest component are compared with all
+    others. Both sides are dealt into blocks, and small clusters share blocks.
+    """
+    sizes = near.groupBy("cluster", "root").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("cluster").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("root", "n").alias("main"))
+    mixed = stored(near.join(sizes.where("n > most"), "cluster"))
+    bins = mixed.where(F.col("n") <= BLOCK).count() // BLOCK + 1
+    place = F.when(F.col("n") <= BLOCK, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster"))
+    blocks = lambda n: F.ceil(n / F.lit(float(BLOCK))).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("node"), blocks(n)).cast("int")
+    across = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    rest = F.col("n") - F.col("most")
+    facts = [place.alias("place"), (F.col("n") > BLOCK).alias("large"), "cluster", "node", "root"]
+    asked = mixed.where("root <> main").select(F.lit(True).alias("asks"), *facts, own(rest).alias("i"), across(F.col("n")).alias("j"))
+    others = mixed.select(F.lit(False).alias("asks"), *facts, own(F.col("n")).alias("j"), across(rest).alias("i"))
+    rows = asked.unionByName(others).join(_sets_of(docs, nodes, mixed, words), "node")
+
+    def compare(table: pa.Table) -> pa.Table:
+        asks = table.column("asks").to_numpy()
+        node, root, cluster = (table.column(c).to_numpy() for c in ("node", "root", "cluster"))
+        sets = table.column("shingles").combine_chunks()
+        sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
+        sizes = np.diff(sets.offsets.to_numpy())
+        values, index = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        ends = np.cumsum(sizes)
+        links = []
+        held = np.zeros(len(values), np.int32)
+        for a in np.flatnonzero(asks).tolist():
+            mine = index[ends[a] - sizes[a] : ends[a]]
+            held[mine] = 1
+            both = np.add.reduceat(held[index], ends - sizes)
+            held[mine] = 0
+            hit = 100 * both >= percent * (sizes + sizes[a] - both)
+            hit &= ~asks & (cluster == cluster[a]) & (root != root[a])
+            links += [(node[a], node[b]) for b in np.flatnonzero(hit)[:1]]
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    return rows.groupBy("place", "large", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents whose sets of ``words``-word shingles are at least ``percent`` % alike.
 
@@ -179,21 +228,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     to_hubs = members.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     first = stored(_alike(to_hubs.join(facts("a"), "a").join(facts("b"), "b"), percent).select("a", "b"))
     links = stored(_confirmed(docs, first, nodes, words, percent))
-    roots = connected_components(links)
+    roots = connected_components(links).withColumnRenamed("node", "_node")
+    clusters = stored(connected_components(first).withColumnRenamed("root", "cluster"))
+    near = clusters.join(roots, F.col("node") == F.col("_node"), "left")
+    near = stored(near.select("node", "cluster", F.coalesce("root", "node").alias("root")))
+    links = stored(links.unionByName(_links_in_blocks(docs, near, nodes, words, percent)))
 
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    hub_roots = roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
-    placed = placed.join(hub_roots, "hub", "left").withColumn("hub_root", F.coalesce("hub_root", "hub"))
-    placed = stored(placed.select("band", "node", "root", "hub", "hub_root"))
-    outside = placed.where("root <> hub_root and node <> hub")
-    left = outside.select("band", F.col("node").alias("a"), F.col("root").alias("a_root")).join(facts("a"), "a")
-    others = placed.join(outside.select("band").distinct(), "band", "left_semi").where("node <> hub")
-    right = others.select("band", F.col("node").alias("b"), F.col("root").alias("b_root")).join(facts("b"), "b")
-    # A node outside its hub's component can still be linked to any other member of the bucket.
-    second = left.join(right, "band").where("a_root <> b_root")
-    second = stored(
-        _alike(second, percent).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # Nodes of one bucket that are in different clusters have met no common hub.
+    placed = members.join(near.select("node", "cluster"), "node", "left")
+    placed = stored(placed.select("band", "node", F.coalesce("cluster", "node").alias("cluster")))
+    mixed = placed.groupBy("band").agg(
+        F.min("cluster").alias("c"), F.max("cluster").alias("d"), F.count("*").alias("n"), F.mode("cluster").alias("main")
     )
+    apart = placed.join(mixed.where("c <> d and n > 2").select("band", "main"), "band")
+    left = apart.where("cluster <> main").select("band", F.col("node").alias("a"), F.col("cluster").alias("a_cluster")).join(facts("a"), "a")
+    right = apart.select("band", F.col("node").alias("b"), F.col("cluster").alias("b_cluster")).join(facts("b"), "b")
+    second = _alike(left.join(right, "band").where("a_cluster <> b_cluster"), percent)
+    second = stored(second.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     links = links.unionByName(_confirmed(docs, second, nodes, words, percent))
     roots = connected_components(links)
 
