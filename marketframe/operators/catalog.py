@@ -41,11 +41,11 @@ def instrument_catalog(lists: DataFrame) -> DataFrame:
     per_list = first.groupBy("list_id", "published_at").agg(F.count("*").alias("n_first"))
     list_order = Window.orderBy("published_at", "list_id").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_list.select(
-        "list_id", F.coalesce(F.sum("n_first").over(list_order), F.lit(0)).alias("offset")
+        "list_id", "published_at", F.coalesce(F.sum("n_first").over(list_order), F.lit(0)).alias("offset")
     )
-    in_list = Window.partitionBy("list_id").orderBy("token_pos")
+    in_list = Window.partitionBy("list_id", "published_at").orderBy("token_pos")
     ranked = first.withColumn("rank_in_list", F.row_number().over(in_list) - 1)
-    return ranked.join(F.broadcast(offsets), "list_id").select(
+    return ranked.join(offsets, ["list_id", "published_at"]).select(
         "symbol",
         "asset_class",
         (F.col("offset") + F.col("rank_in_list")).cast("int").alias("position"),

@@ -149,6 +149,12 @@ def _roll(w, n: int):
     return w.rowsBetween(-(n - 1), Window.currentRow)
 
 
+def _steady_mean(value: Column, window) -> Column:
+    """Rolling mean; where all values are equal it is exactly that value, free of rounding."""
+    least = F.min(value).over(window)
+    return F.when(least == F.max(value).over(window), least).otherwise(F.avg(value).over(window))
+
+
 def _flag(cond: Column) -> Column:
     """1.0 / 0.0 for a condition; null when the condition is unknown."""
     return cond.cast("double")
@@ -212,10 +218,10 @@ def _windowed(df: DataFrame, families: set[str], key: str, date_col: str) -> tup
         factor = F.when(V < v1, div(C, c1)).otherwise(F.lit(1.0))
         s2["volume_nvi"] = 1000.0 * F.product(factor).over(cum)
     if need("bollinger_bands"):
-        s2["volatility_bbm"] = F.avg(C).over(_roll(w, 20))
+        s2["volatility_bbm"] = _steady_mean(C, _roll(w, 20))
         s2["_bb_sd"] = F.stddev_pop(C).over(_roll(w, 20))
     if need("keltner_channel"):
-        s2["volatility_kcc"] = F.avg(tp).over(_roll(w, 10))
+        s2["volatility_kcc"] = _steady_mean(tp, _roll(w, 10))
         s2["_kc_range"] = F.avg(H - L).over(_roll(w, 10))
     if need("donchian_channel"):
         s2["volatility_dcl"] = F.min(L).over(_roll(w, 20))
@@ -307,7 +313,8 @@ def _windowed(df: DataFrame, families: set[str], key: str, date_col: str) -> tup
         size = F.size(values).cast("double")
         mean = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / size
         mad = F.aggregate(F.transform(values, lambda x: F.abs(x - mean)), F.lit(0.0), lambda acc, x: acc + x) / size
-        s3["trend_cci"] = F.when(tp.isNotNull(), div(tp - mean, 0.015 * mad))
+        moved = F.array_min(values) < F.array_max(values)
+        s3["trend_cci"] = F.when(tp.isNotNull() & moved, div(tp - mean, 0.015 * mad))
     if need("aroon"):
         closes = F.transform(F.col("_c_list"), lambda s: s["c"])
         up = F.array_position(closes, F.array_max(closes)).cast("double")

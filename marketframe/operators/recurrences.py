@@ -196,22 +196,23 @@ def parabolic_sar(h, low, c, step: float = 0.02, max_step: float = 0.2):
                 ep = h[i] if rising else low[i]
             continue
         sar = sar + af * (ep - sar)
+        # The stop may not lie inside the range of the two bars before; only then is it tested.
         if rising:
+            sar = np.fmin(sar, np.fmin(low[i - 1], low[i - 2]))
             if low[i] < sar:
                 rising, sar, ep, af = False, ep, low[i], step
             else:
                 if h[i] > ep:
                     ep = h[i]
                     af = min(af + step, max_step)
-                sar = np.fmin(sar, np.fmin(low[i - 1], low[i - 2]))
         else:
+            sar = np.fmax(sar, np.fmax(h[i - 1], h[i - 2]))
             if h[i] > sar:
                 rising, sar, ep, af = True, ep, h[i], step
             else:
                 if low[i] < ep:
                     ep = low[i]
                     af = min(af + step, max_step)
-                sar = np.fmax(sar, np.fmax(h[i - 1], h[i - 2]))
         if rising:
             up_level[i] = sar
         else:
@@ -260,7 +261,10 @@ def _rsi(dc: np.ndarray, n: int = 14) -> np.ndarray:
         loss[0] = 0.0
     up = ema(gain, alpha=1.0 / n)
     down = ema(loss, alpha=1.0 / n)
-    return np.where(down == 0, 100.0, 100.0 * safe_div(up, up + down))
+    index = np.where(down == 0, 100.0, 100.0 * safe_div(up, up + down))
+    # Both averages shrink alike while the close stands still, so the index stays as it is.
+    changed = np.flatnonzero(~(dc == 0) | (np.arange(len(dc)) == 0))
+    return index[changed[np.searchsorted(changed, np.arange(len(dc)), "right") - 1]] if len(dc) else index
 
 
 def compute_families(pdf: pd.DataFrame, families: list[str]) -> dict[str, np.ndarray]:

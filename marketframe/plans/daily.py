@@ -88,14 +88,22 @@ def currency_snapshot(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     )
 
 
+def requested_history(spark: SparkSession, data_dir: str, requests: DataFrame, as_of=None) -> DataFrame:
+    """Daily history of the instruments that any chart request names; others are dropped before the fill."""
+    symbols = reports.requested_tickers(requests).select("symbol").distinct()
+    return history(spark, data_dir, as_of, symbols=symbols)
+
+
 def price_history(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Daily closes answering every chart request."""
-    return reports.price_history(history(spark, data_dir, as_of), landing.chart_requests(spark, data_dir))
+    requests = landing.chart_requests(spark, data_dir)
+    return reports.price_history(requested_history(spark, data_dir, requests, as_of), requests)
 
 
 def history_traces(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """One date-ordered close trace per chart request and requested ticker."""
-    return reports.history_traces(history(spark, data_dir, as_of), landing.chart_requests(spark, data_dir))
+    requests = landing.chart_requests(spark, data_dir)
+    return reports.history_traces(requested_history(spark, data_dir, requests, as_of), requests)
 
 
 def history_year_chunks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -7,7 +7,7 @@ processing-time trigger instead) they keep the bar tables current.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,36 +17,40 @@ from marketframe.sources.landing import landing_path
 from marketframe.streaming import bar_upserts, trade_bars
 
 
-def landing_stream_source(data_dir: str, name: str) -> tuple[str, str]:
+def landing_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """Folder and file pattern to stream one landed table from.
 
     A table landed as a folder of files streams that folder; a table landed
     as a single file streams the landing folder filtered to that file name.
     """
     path = landing_path(data_dir, name)
-    if "://" not in path and os.path.isdir(path):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
         return path, "*.parquet"
-    return data_dir, os.path.basename(path)
+    return data_dir, posixpath.basename(path)
 
 
 def stream_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars per coin kept current from the streamed trade feed; late trades set aside."""
-    source, pattern = landing_stream_source(data_dir, "trades")
+    source, pattern = landing_stream_source(spark, data_dir, "trades")
     return trade_bars.run_trade_bars(spark, source, out_path(spark, data_dir, "stream_trade_bars"), pattern)
 
 
 def stream_bar_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars table kept current from streamed vendor deliveries."""
-    source, pattern = landing_stream_source(data_dir, "daily_bars")
+    source, pattern = landing_stream_source(spark, data_dir, "daily_bars")
     return bar_upserts.run_bar_upserts(spark, source, out_path(spark, data_dir, "stream_bars"), pattern)
 
 
 def stream_trade_bars_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and trade day, the trades the trade-bar stream set aside as late, and how late.
 
-    Brings the stream up to date first (files already committed in its
-    checkpoint are not read again), then summarizes its side output.
+    Runs a stream of its own, with its own checkpoint and tables, so that it can
+    run while ``stream_trade_bars`` does. Files already committed there are not
+    read again. A feed without late trades gives no rows.
     """
-    tables = out_path(spark, data_dir, "stream_trade_bars")
-    stream_trade_bars(spark, data_dir)
+    source, pattern = landing_stream_source(spark, data_dir, "trades")
+    tables = out_path(spark, data_dir, "stream_late_trades")
+    trade_bars.run_trade_bars(spark, source, tables, pattern)
     return bar_ops.late_trade_summary(trade_bars.late_trades(spark, tables))

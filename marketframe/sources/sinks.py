@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TABLES_DIR_CONF = "spark.marketframe.tables.dir"
+#: Tasks, and so files, that share the rows of one partition when a table is written.
+WRITERS = 4
 
 
 def tables_root(spark: SparkSession) -> str:
@@ -52,11 +54,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a readable table. Only a missing or still empty folder counts as none; other errors are raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def write_table(
@@ -87,8 +92,11 @@ def write_table(
 def write_partitioned_by_year(df: DataFrame, path: str, date_col: str = "date", sort_within=None) -> DataFrame:
     """Write with a ``year`` partition column derived from ``date_col``; return the rows without it."""
     columns = df.columns
+    rows = df.withColumn("year", F.year(date_col))
+    # Clustered rows give few files a year, however many tasks made them.
+    rows = rows.repartition("year", F.pmod(F.hash("symbol" if "symbol" in columns else date_col), F.lit(WRITERS)))
     stored = write_table(
-        df.withColumn("year", F.year(date_col)), path, partition_by=["year"], sort_within=sort_within
+        rows, path, partition_by=["year"], sort_within=sort_within
     )
     return stored.select(*columns)
 
@@ -99,31 +107,29 @@ def upsert_table(
     merge,
     partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Merge ``incoming`` rows into the table at ``path`` and return the stored table.
-
-    ``merge(rows)`` reduces any mix of stored and incoming rows to one winner
-    per key; it must be idempotent and independent of arrival order, which
-    makes a rerun or a replayed batch a no-op. When the table is partitioned,
-    only the partitions that ``incoming`` touches are read and rewritten
-    (dynamic partition overwrite). The merged rows are checkpointed before the
-    write because they were read from the files being replaced.
+    """Merge ``incoming`` rows into the table at ``path`` and return the merged table.
+
+    ``merge(rows)`` reduces any mix of rows to one winner per key; it must be
+    idempotent and independent of arrival order. New rows are only ever added, and
+    the winner is picked on reading, so a job that stops at any point loses nothing
+    that was stored before. Rows that the touched partitions already hold are not
+    added again, which makes a rerun or a replayed batch a no-op.
     """
     spark = incoming.sparkSession
     columns = incoming.columns
+    new = merge(incoming).select(*columns)
     if table_exists(spark, path):
         current = spark.read.parquet(path).select(*columns)
         if partition_by:
-            touched = incoming.select(*partition_by).distinct()
-            current = current.join(touched, partition_by, "left_semi")
-        ensure_checkpoint_dir(spark)
-        merged = merge(current.unionByName(incoming)).checkpoint(eager=True)
-    else:
-        merged = merge(incoming)
-    writer = merged.write.mode("overwrite")
+            current = current.join(new.select(*partition_by).distinct(), partition_by, "left_semi").select(*columns)
+        new = new.subtract(current)
+    if partition_by:
+        new = new.repartition(*partition_by, F.pmod(F.hash(*columns), F.lit(WRITERS)))
+    writer = new.write.mode("append")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).select(*columns)
+    return merge(spark.read.schema(new.schema).parquet(path).select(*columns)).select(*columns)
 
 
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:

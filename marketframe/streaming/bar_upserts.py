@@ -43,7 +43,7 @@ def run_bar_upserts(
     source_dir: str,
     tables: str,
     pattern: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = 16,
 ) -> DataFrame:
     """Process every delivery file in ``source_dir`` not yet seen and return the bars table.
 
@@ -63,4 +63,5 @@ def run_bar_upserts(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(posixpath.join(tables, "bars")).select(*bar_ops.CLEAN_BAR_COLUMNS)
+    bars = spark.read.parquet(posixpath.join(tables, "bars"))
+    return _merge(bars).select(*bar_ops.CLEAN_BAR_COLUMNS)

@@ -19,20 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import bars as bar_ops
-from marketframe.sources import schemas
+from marketframe.sources import schemas, sinks
+
+
+#: Tasks that share the rows of one partition when a batch is written.
+WRITERS = 4
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace the partitions ``df`` touches, one file per partition and batch.
+    """Replace the partitions ``df`` touches, with at most ``WRITERS`` files per partition and batch.
 
-    Clustering the rows on the partition columns first spreads a batch that
-    spans many days over all shuffle partitions, and a batch in any arrival
-    order writes one file per day instead of one per day and input split. A
-    batch is bounded by ``files_per_batch`` landed files, so the rows of one
-    day stay a bounded amount for the task that writes them.
+    Rows are clustered on the partition columns and a hash of the symbol, so a
+    batch in any order writes few files, and one that holds a single day is still
+    written by several tasks.
     """
     (
-        df.repartition(*partition_by)
+        df.repartition(*partition_by, F.pmod(F.hash("symbol"), F.lit(WRITERS)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -76,7 +78,7 @@ def run_trade_bars(
     source_dir: str,
     tables: str,
     pattern: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = 16,
 ) -> DataFrame:
     """Process every trade file in ``source_dir`` not yet seen and return the daily bars table."""
     stream = (
@@ -92,9 +94,12 @@ def run_trade_bars(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(posixpath.join(tables, "bars")).select(*bar_ops.TRADE_BAR_COLUMNS)
+    bars = posixpath.join(tables, "bars")
+    if not sinks.table_exists(spark, bars):
+        return bar_ops.trades_to_daily_bars(spark.createDataFrame([], schemas.TRADES)).select(*bar_ops.TRADE_BAR_COLUMNS)
+    return spark.read.parquet(bars).select(*bar_ops.TRADE_BAR_COLUMNS)
 
 
 def late_trades(spark: SparkSession, tables: str) -> DataFrame:
     """The side output of trades that arrived too late to change a bar."""
-    return spark.read.parquet(posixpath.join(tables, "late_trades"))
+    return spark.read.schema(schemas.TRADES).parquet(posixpath.join(tables, "late_trades"))
