@@ -43,6 +43,10 @@ class PieceTokenizer:
         self.bare: dict[str, bytes] = {}
         #: Whether a space before a word belongs to its first token.
         self.spaced = self._ids([" a"]) != self._ids(["a"])
+        #: By id: whether a token starts a word that follows a space or, if spaces are dropped, ends a word.
+        vocabulary = self.tokenizer.get_vocab()
+        self.edge = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.edge[[i for t, i in vocabulary.items() if (t[:1] in ("\u0120", "\u2581") if self.spaced else t.endswith("</w>"))]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -66,8 +70,25 @@ class PieceTokenizer:
             out += [raw[4 * a + 4 : 4 * b] for a, b in zip(bounds, bounds[1:])]
         return out
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters that follow a space: many are encoded as one text and cut at the words' edges."""
+        out: list[bytes] = []
+        for i in range(0, len(words), 512):
+            part = words[i : i + 512]
+            raw = self._ids([" " * self.spaced + " ".join(part)])[0]
+            cuts = np.flatnonzero(self.edge[np.frombuffer(raw, "<u4")])
+            if len(cuts) != len(part):  # the tokenizer parts some word, or has other marks for edges
+                out += self._many([" " * self.spaced + w for w in part])
+                continue
+            bounds = [*cuts.tolist(), len(raw) // 4] if self.spaced else [0, *(cuts + 1).tolist()]
+            out += [raw[4 * a : 4 * b] for a, b in zip(bounds, bounds[1:])]
+        return out
+
     def _learn(self, cache: dict[str, bytes], new: set[str], lead: str) -> None:
         """Add ``new`` pieces to ``cache``; a word and the marks after it are learnt apart."""
+        follows = bool(lead) or not self.spaced
+        plain = {p for p in new if p.isalpha()} if follows else set()
+        new = new - plain
         whole, cut, joined = [], [], "\n".join(new)
         special = [s for s in self.special if s in joined]
         for piece in new:
@@ -76,11 +97,15 @@ class PieceTokenizer:
                 cut.append((piece, word, piece[len(word) :]))
             else:
                 whole.append(piece)
-        words = {w for _, w, _ in cut}.difference(cache, whole)
-        if lead or not self.spaced:
+        words = {w for _, w, _ in cut}.difference(cache, whole, plain)
+        if follows:
             again = words.intersection(self.aside)
             cache.update((w, self.aside[w]) for w in again)
             words -= again
+            letters = {w for w in words if w.isalpha()}
+            words -= letters
+            plain = list(plain | letters)
+            cache.update(zip(plain, self._words(plain)))
         whole += words
         cache.update(zip(whole, self._many([lead + p for p in whole])))
         ends = list({m for _, _, m in cut}.difference(self.bare))
