@@ -367,14 +367,14 @@ def _fill(df: DataFrame, columns: list[str], key: str, date_col: str) -> DataFra
     return df.withColumns(filled)
 
 
-def _scan(df: DataFrame, families: list[str], key: str) -> DataFrame:
+def _scan(df: DataFrame, families: list[str], key: str, fill: bool) -> DataFrame:
     """Recursive families from one grouped pandas pass per symbol (rows sorted by ``date`` inside)."""
     passthrough = df.columns
     new_fields = [T.StructField(name, T.DoubleType()) for fam in families for name in recurrences.FAMILIES[fam]]
     schema = T.StructType([*df.schema.fields, *new_fields])
 
     def run(pdf):
-        return scan_symbol(pdf, families, passthrough)
+        return scan_symbol(pdf, families, passthrough, fill)
 
     return df.groupBy(key).applyInPandas(run, schema)
 
@@ -384,11 +384,13 @@ def add_indicators(
     names: list[str] | None = None,
     key: str = "symbol",
     date_col: str = "date",
+    fill: bool = True,
 ) -> DataFrame:
     """Append indicator columns (all 86, or the named columns and their families).
 
     ``df`` needs ``high``, ``low``, ``close`` and ``volume`` and one row per
-    key and date. Output columns are filled (see the module docstring).
+    key and date. Output columns are filled (see the module docstring);
+    with ``fill=False``, warm-up rows and undefined values are null instead.
     """
     wanted = ALL_COLUMNS if names is None else list(names)
     families = {COLUMN_FAMILY[n] for n in wanted}
@@ -397,10 +399,13 @@ def add_indicators(
     base = list(df.columns)
     out = df if date_col == "date" else df.withColumnRenamed(date_col, "date")
     if scan_families:
-        out = _scan(out, scan_families, key)
+        out = _scan(out, scan_families, key, fill)
     if window_families:
         out, produced = _windowed(out, window_families, key, "date")
-        out = _fill(out, produced, key, "date")
+        if fill:
+            out = _fill(out, produced, key, "date")
+    if not fill:
+        out = out.withColumns({n: F.when(~F.isnan(n), F.col(n)) for n in wanted})
     if date_col != "date":
         out = out.withColumnRenamed("date", date_col)
     return out.select(*base, *wanted)

@@ -168,7 +168,7 @@ def kama(c: np.ndarray, n: int = 10, fast: int = 2, slow: int = 30) -> np.ndarra
 def parabolic_sar(h, low, c, step: float = 0.02, max_step: float = 0.2):
     """Wilder's parabolic stop and reverse.
 
-    Starts on the third row in an up trend, with the stop at the second close
+    Starts on the third row, counted from the first with high, low and close, in an up trend, with the stop at the second close
     and the extreme point at the first high. Each row moves the stop toward the
     extreme point by the acceleration factor; a price through the stop reverses
     the trend, puts the stop at the old extreme point and resets the factor.
@@ -181,14 +181,16 @@ def parabolic_sar(h, low, c, step: float = 0.02, max_step: float = 0.2):
     down_level = np.full(n, np.nan)
     up_flag = np.full(n, np.nan)
     down_flag = np.full(n, np.nan)
-    if n < 3:
+    complete = np.flatnonzero(np.isfinite(h) & np.isfinite(low) & np.isfinite(c))
+    first = int(complete[0]) if len(complete) else n
+    if n - first < 3:
         return up_level, down_level, up_flag, down_flag
     rising = True
-    sar = c[1]
-    ep = h[0]
+    sar = c[first + 1]
+    ep = h[first]
     af = step
     previous_trend = None
-    for i in range(2, n):
+    for i in range(first + 2, n):
         if not (h[i] == h[i] and low[i] == low[i]) or sar != sar or ep != ep:
             if sar != sar:
                 sar = c[i]
@@ -353,13 +355,16 @@ def fill_column(values: np.ndarray, default, close: np.ndarray, carry: bool = Tr
     return np.where(s.isna().to_numpy(), fallback, s.to_numpy())
 
 
-def scan_symbol(pdf: pd.DataFrame, families: list[str], passthrough: list[str]) -> pd.DataFrame:
-    """Grouped-map body: one symbol's rows in, the same rows with filled recursive columns out."""
+def scan_symbol(pdf: pd.DataFrame, families: list[str], passthrough: list[str], fill: bool = True) -> pd.DataFrame:
+    """Grouped-map body: one symbol's rows in, the same rows with recursive columns out, filled if asked for."""
     pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
     raw = compute_families(pdf, families)
     close = pdf["close"].to_numpy(dtype="float64", na_value=np.nan)
     result = pdf[passthrough].copy()
     for family in families:
         for name, default in FAMILIES[family].items():
-            result[name] = fill_column(raw[name], default, close, carry=name not in NO_CARRY)
+            if fill:
+                result[name] = fill_column(raw[name], default, close, carry=name not in NO_CARRY)
+            else:
+                result[name] = np.where(np.isfinite(raw[name]), raw[name], np.nan)
     return result

@@ -42,6 +42,12 @@ def all_indicators(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return stored.unpivot(["symbol", "date"], LONG_COLUMNS, "indicator", "value")
 
 
+def indicators_unfilled(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """All indicators, one column each, with nulls in warm-up rows and wherever a value is undefined."""
+    rows = ind.add_indicators(history(spark, data_dir, as_of), fill=False)
+    return rows.select("symbol", "date", *ind.ALL_COLUMNS)
+
+
 def acc_dist(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Indicator family ``acc_dist`` per instrument and day."""
     return indicator_family(spark, data_dir, "acc_dist", as_of)
