@@ -104,6 +104,64 @@ ALL_COLUMNS = [
 COLUMN_FAMILY = {name: fam for fam, cols in FAMILIES.items() for name in cols}
 FILL_DEFAULTS = {name: default for cols in FAMILIES.values() for name, default in cols.items()}
 
+# First row of a series on which all windows of an indicator are full, by family or by column
+# where its columns differ. Averages of averages start once the inner ones are complete.
+# Families left out need no more than their previous row.
+FULL_FROM_ROW = {
+    "chaikin_money_flow": 20,
+    "volume_sma_em": 15,
+    "rolling_vwap": 14,
+    "money_flow_index": 15,
+    "force_index": 14,
+    "bollinger_bands": 20,
+    "keltner_channel": 10,
+    "donchian_channel": 20,
+    "ulcer_index": 14,
+    "average_true_range": 10,
+    "trend_sma_fast": 12,
+    "trend_sma_slow": 26,
+    "trend_ema_fast": 12,
+    "trend_ema_slow": 26,
+    "macd": 34,
+    "trend_macd": 26,
+    "vortex": 15,
+    "trix": 44,
+    "mass_index": 41,
+    "detrended_price": 20,
+    "know_sure_thing": 53,
+    "trend_kst": 45,
+    "trend_ichimoku_conv": 9,
+    "trend_ichimoku_base": 26,
+    "trend_ichimoku_a": 26,
+    "trend_ichimoku_b": 52,
+    "trend_visual_ichimoku_a": 52,
+    "trend_visual_ichimoku_b": 78,
+    "schaff_trend_cycle": 72,
+    "adx": 15,
+    "trend_adx": 28,
+    "commodity_channel": 20,
+    "aroon": 25,
+    "rsi": 14,
+    "momentum_stoch_rsi": 27,
+    "momentum_stoch_rsi_k": 29,
+    "momentum_stoch_rsi_d": 31,
+    "true_strength": 38,
+    "ultimate_oscillator": 29,
+    "momentum_stoch": 14,
+    "momentum_stoch_signal": 16,
+    "williams_r": 14,
+    "awesome_oscillator": 34,
+    "price_oscillator": 34,
+    "momentum_ppo": 26,
+    "volume_oscillator": 34,
+    "momentum_pvo": 26,
+    "kama": 10,
+}
+
+
+def full_from_row(name: str) -> int:
+    return FULL_FROM_ROW.get(name, FULL_FROM_ROW.get(COLUMN_FAMILY[name], 1))
+
 
 def columns_of(family: str) -> list[str]:
     return list(FAMILIES[family])
@@ -390,7 +448,7 @@ def add_indicators(
 
     ``df`` needs ``high``, ``low``, ``close`` and ``volume`` and one row per
     key and date. Output columns are filled (see the module docstring);
-    with ``fill=False``, warm-up rows and undefined values are null instead.
+    with ``fill=False``, rows whose windows are not yet full and undefined values are null instead.
     """
     wanted = ALL_COLUMNS if names is None else list(names)
     families = {COLUMN_FAMILY[n] for n in wanted}
@@ -405,7 +463,9 @@ def add_indicators(
         if fill:
             out = _fill(out, produced, key, "date")
     if not fill:
-        out = out.withColumns({n: F.when(~F.isnan(n), F.col(n)) for n in wanted})
+        row = F.row_number().over(Window.partitionBy(key).orderBy("date"))
+        out = out.withColumn("_row", row)
+        out = out.withColumns({n: F.when((F.col("_row") >= full_from_row(n)) & ~F.isnan(n), F.col(n)) for n in wanted})
     if date_col != "date":
         out = out.withColumnRenamed("date", date_col)
     return out.select(*base, *wanted)

@@ -20,7 +20,8 @@ def test_unfilled_values_are_null_and_the_rest_equals_the_filled_ones(spark, sf0
         known = bare[name].notna()
         assert 0 < known.sum() < len(bare)
         assert np.allclose(bare[name][known], filled[name][known])
-    assert bare.groupby("symbol").head(12)["volatility_bbm"].isna().all()
+    assert bare.groupby("symbol").head(19)["volatility_bbm"].isna().all()
+    assert bare.groupby("symbol").nth(19)["volatility_bbm"].notna().all()
 
 
 def test_stops_start_at_the_first_complete_bar():
