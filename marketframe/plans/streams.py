@@ -48,9 +48,10 @@ def stream_trade_bars_late_report(spark: SparkSession, data_dir: str) -> DataFra
 
     Runs a stream of its own, with its own checkpoint and tables, so that it can
     run while ``stream_trade_bars`` does. Files already committed there are not
-    read again. A feed without late trades gives no rows.
+    read again. A trade that also came on time is in its bar and does not count. A
+    feed without late trades gives no rows.
     """
     source, pattern = landing_stream_source(spark, data_dir, "trades")
     tables = out_path(spark, data_dir, "stream_late_trades")
     trade_bars.run_trade_bars(spark, source, tables, pattern)
-    return bar_ops.late_trade_summary(trade_bars.late_trades(spark, tables))
+    return bar_ops.late_trade_summary(trade_bars.missed_trades(spark, tables))

@@ -3,6 +3,10 @@ WITH late AS (
     CAST(CAST(ts AS DATE) + INTERVAL 2 DAY AS TIMESTAMP) AS cutoff
   FROM trades
   WHERE received_at > CAST(CAST(ts AS DATE) + INTERVAL 2 DAY AS TIMESTAMP)
+    AND trade_id NOT IN (
+      SELECT trade_id FROM trades
+      WHERE received_at <= CAST(CAST(ts AS DATE) + INTERVAL 2 DAY AS TIMESTAMP) AND price > 0 AND qty > 0
+    )
   QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY received_at, ts) = 1
 )
 SELECT symbol, CAST(ts AS DATE) AS date,

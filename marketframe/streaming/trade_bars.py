@@ -103,3 +103,9 @@ def run_trade_bars(
 def late_trades(spark: SparkSession, tables: str) -> DataFrame:
     """The side output of trades that arrived too late to change a bar."""
     return spark.read.schema(schemas.TRADES).parquet(posixpath.join(tables, "late_trades"))
+
+
+def missed_trades(spark: SparkSession, tables: str) -> DataFrame:
+    """Late trades that no bar holds: those without a copy that came on time, in any batch."""
+    accepted = spark.read.schema("trade_id long").parquet(posixpath.join(tables, "accepted_trades"))
+    return late_trades(spark, tables).join(accepted.select("trade_id"), "trade_id", "left_anti")

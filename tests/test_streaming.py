@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from marketframe.operators import bars as bar_ops
-from marketframe.sources import landing
+from marketframe.sources import landing, schemas
 from marketframe.streaming import bar_upserts, trade_bars
 
 
@@ -104,3 +104,19 @@ def test_late_report_matches_a_hand_count_over_split_files(spark):
             assert got[key][:3] == (n, first, last)
             assert got[key][3] == pytest.approx(mean, rel=1e-9)
             assert got[key][4] == pytest.approx(top, rel=1e-9)
+
+
+def test_a_trade_sent_again_too_late_is_not_missed(spark, tmp_path):
+    from marketframe.plans.streams import stream_trade_bars_late_report
+
+    # Made-up trades: the first came on time and again five days later, the second only late.
+    spark.sql(
+        """
+        select id trade_id, 'AAA' symbol, timestamp_ntz'2024-05-01 10:00:00' ts, price, qty, 'buy' side, 'X' venue,
+               array('') conditions, received_at
+        from values (1L, timestamp_ntz'2024-05-01 10:00:01', 2D, 3D), (1L, timestamp_ntz'2024-05-06 00:00:00', 2D, 3D),
+                    (2L, timestamp_ntz'2024-05-03 12:00:00', 2D, 3D) as t(id, received_at, price, qty)
+        """
+    ).to(schemas.TRADES).repartition(3).write.parquet(str(tmp_path / "trades.parquet"))
+    (row,) = stream_trade_bars_late_report(spark, str(tmp_path)).collect()
+    assert (row.late_trades, row.mean_hours_late) == (1, 12.0)
