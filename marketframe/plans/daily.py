@@ -94,10 +94,10 @@ def requested_history(spark: SparkSession, data_dir: str, requests: DataFrame, a
     return history(spark, data_dir, as_of, symbols=symbols)
 
 
-def price_history(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Daily closes answering every chart request."""
+def price_history(spark: SparkSession, data_dir: str, as_of=None, whole_end_year: bool = False) -> DataFrame:
+    """Daily closes answering every chart request, to 1 January of its last year or to that year's end."""
     requests = landing.chart_requests(spark, data_dir)
-    return reports.price_history(requested_history(spark, data_dir, requests, as_of), requests)
+    return reports.price_history(requested_history(spark, data_dir, requests, as_of), requests, whole_end_year)
 
 
 def history_traces(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

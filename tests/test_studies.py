@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from marketframe.operators import indicators as ind
-from marketframe.operators import recurrences, studies
+from marketframe.operators import recurrences, reports, studies
 from marketframe.plans import indicators, studies as study_jobs
 from marketframe.plans.common import crypto_history, history
 
@@ -76,3 +76,10 @@ def test_a_coin_that_stands_still_has_no_sensitivity(spark):
 
 def test_the_unfilled_job_has_every_indicator(spark, sf0001):
     assert indicators.indicators_unfilled(spark, sf0001).columns == ["symbol", "date", *ind.ALL_COLUMNS]
+
+
+def test_price_history_can_run_to_the_end_of_the_last_year(spark):
+    closes = spark.sql("select 'A' symbol, explode(sequence(date'2020-12-30', date'2022-01-05')) date, 1D close")
+    asked = spark.sql("select 1L request_id, array('A') symbols, 2021 first_year, 2021 last_year")
+    assert reports.price_history(closes, asked).count() == 1
+    assert reports.price_history(closes, asked, whole_end_year=True).count() == 365
