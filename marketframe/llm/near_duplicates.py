@@ -8,8 +8,8 @@ bucket are candidates, and a link counts only after the full shingle sets agree.
 
 Large groups of copies never meet as pairs. Documents with equal sets are one node,
 and each bucket first links its nodes to one hub. What this leaves apart, though its
-sketches are near, is compared in blocks of full sets, and a block returns one link
-for each node at most. Only nodes that share a bucket by chance are left to meet as pairs.
+sketches are near, is compared in blocks of full sets, and a block returns just the links
+that join its components. Only nodes that share a bucket by chance are left to meet as pairs.
 """
 
 from __future__ import annotations
@@ -156,7 +156,8 @@ def _links_in_blocks(docs: DataFrame, near: DataFrame, nodes: DataFrame, words:
     """Links (a, b) between components that lie in one cluster; ``near`` has node, root and cluster.
 
     In each cluster, the nodes outside its largest component are compared with all
-    others. Both sides are dealt into blocks, and small clusters share blocks.
+    others. Both sides are dealt into blocks, and small clusters share blocks. A block
+    leaves out only links between components that its other links already join.
     """
     sizes = near.groupBy("cluster", "root").agg(F.count("*").alias("n"))
     sizes = sizes.groupBy("cluster").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("root", "n").alias("main"))
@@ -181,6 +182,13 @@ def _links_in_blocks(docs: DataFrame, near: DataFrame, nodes: DataFrame, words:
         values, index = np.unique(sets.flatten().to_numpy(), return_inverse=True)
         ends = np.cumsum(sizes)
         links = []
+        joined = {r: r for r in root.tolist()}
+
+        def top(r: int) -> int:
+            while joined[r] != r:
+                joined[r] = r = joined[joined[r]]
+            return r
+
         held = np.zeros(len(values), np.int32)
         for a in np.flatnonzero(asks).tolist():
             mine = index[ends[a] - sizes[a] : ends[a]]
@@ -189,7 +197,12 @@ def _links_in_blocks(docs: DataFrame, near: DataFrame, nodes: DataFrame, words:
             held[mine] = 0
             hit = 100 * both >= percent * (sizes + sizes[a] - both)
             hit &= ~asks & (cluster == cluster[a]) & (root != root[a])
-            links += [(node[a], node[b]) for b in np.flatnonzero(hit)[:1]]
+            hits = np.flatnonzero(hit)
+            for b in hits[np.unique(root[hits], return_index=True)[1]].tolist():
+                x, y = top(int(root[a])), top(int(root[b]))
+                if x != y:
+                    joined[y] = x
+                    links.append((node[a], node[b]))
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
     return rows.groupBy("place", "large", "i", "j").applyInArrow(compare, "a long, b long")

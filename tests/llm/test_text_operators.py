@@ -106,6 +106,21 @@ def test_a_large_near_copy_group_is_compared_in_blocks(spark, monkeypatch):
     assert [r.component_id for r in sorted(got)] == root
 
 
+def test_a_node_is_linked_to_every_component_it_matches(spark):
+    base = [f"w{i}" for i in range(60)]
+    edited = lambda *at: " ".join(f"x{i}" if i in at else w for i, w in enumerate(base))
+    # Text 0 is like all others; texts 1 to 9 are like it alone, and 10 and 11 are the largest component.
+    rows = [(0, edited()), *((i, edited(3 * i, 3 * i + 1, 3 * i + 2)) for i in range(1, 10)), (10, edited(40, 44)), (11, edited(40, 44, 45))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    signed = docs.selectExpr("doc_id", "0L AS text_key", "text").mapInArrow(near_duplicates._signatures(2), near_duplicates.SIGNATURE)
+    nodes = signed.select("node", "doc_id").toPandas()
+    node = dict(zip(nodes.doc_id, nodes.node.tolist()))
+    near = spark.createDataFrame([(node[i], 1, node[min(i, 10)]) for i, _ in rows], "node long, cluster long, root long")
+    found = near_duplicates._links_in_blocks(docs, near, spark.createDataFrame(nodes), 2, 85).collect()
+    doc = {n: i for i, n in node.items()}
+    assert {frozenset((min(doc[r.a], 10), min(doc[r.b], 10))) for r in found} == {frozenset((0, i)) for i in range(1, 11)}
+
+
 def test_token_counts_and_files_match_the_tokenizer(docs, nothing):
     path = vocabulary("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
