@@ -228,6 +228,15 @@ def test_personal_data_and_words_that_reveal_it(spark, docs, nothing):
     assert personal_data.personal_data(nothing).count() == 0
 
 
+def test_copies_do_not_hide_a_revealing_word(spark):
+    rng = random.Random(6)
+    filler = lambda k: " ".join(rng.choices(WORDS, k=k))
+    passages = [f"{filler(9)} zorblatt jo@mail.example.com {filler(9)}" for _ in range(5)]
+    rows = [(i, t) for i, t in enumerate(passages * 30 + [filler(20) for _ in range(50)])]
+    got = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 150").collect()
+    assert all("zorblatt" in [s.value for s in r.spans] for r in got)
+
+
 def test_urls_are_judged_by_rule_then_list(spark):
     pages = [(1, "http://WWW.Bad.example.com/a/?utm_source=x#t"), (2, "https://bad.example.com/b"), (3, "http://x.org/a"), (4, None), (5, "no scheme")]
     df = spark.createDataFrame(pages, "page_id long, url string")
