@@ -237,6 +237,18 @@ def test_copies_do_not_hide_a_revealing_word(spark):
     assert all("zorblatt" in [s.value for s in r.spans] for r in got)
 
 
+def test_a_word_beside_a_rare_value_is_judged(spark):
+    rng = random.Random(7)
+    filler = lambda k: " ".join(rng.choices(WORDS, k=k))
+    rows = [(i, f"{filler(9)} zorblatt zorblatt@mail.example.com {filler(9)}") for i in range(2)]
+    rows += [(i, filler(40)) for i in range(2, 60)]
+    got = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: r for r in got.withColumn("clean", personal_data.sanitised(F.col("text"), F.col("spans"))).collect()}
+    for i in range(2):
+        assert [s.value for s in got[i].spans] == ["zorblatt@mail.example.com", "zorblatt"]
+        assert got[i].clean == rows[i][1].replace("zorblatt zorblatt@mail.example.com", "[WORD] [EMAIL]")
+
+
 def test_urls_are_judged_by_rule_then_list(spark):
     pages = [(1, "http://WWW.Bad.example.com/a/?utm_source=x#t"), (2, "https://bad.example.com/b"), (3, "http://x.org/a"), (4, None), (5, "no scheme")]
     df = spark.createDataFrame(pages, "page_id long, url string")
