@@ -80,12 +80,27 @@ def feature_ranges(df: DataFrame, cols: list[str], key: str = "symbol") -> DataF
     return stacked.select(key, "_r.feature", "_r.min_value", "_r.max_value")
 
 
-def minmax_scale(df: DataFrame, cols: list[str], key: str = "symbol") -> DataFrame:
+def _bounds(feature: str) -> tuple[Column, Column]:
+    found = F.try_element_at("_ranges", F.lit(feature))
+    return found["lo"], found["hi"]
+
+
+def minmax_scale(df: DataFrame, cols: list[str], key: str = "symbol", ranges: DataFrame | None = None) -> DataFrame:
     """Scale each column to [0, 1] per symbol over all its rows; a constant column becomes 0.
 
     Uses whole-partition windows, so the ranges come from the same pass as the
-    rows (no join back to an aggregate). Nulls stay null.
+    rows (no join back to an aggregate). Nulls stay null. With ``ranges``, a table
+    as :func:`feature_ranges` returns it, rows are scaled by those instead, for example by
+    the ranges a model was trained with: new values may then lie outside [0, 1], and a
+    column without a range becomes null.
     """
+    if ranges is not None:
+        pair = F.struct(F.col("min_value").alias("lo"), F.col("max_value").alias("hi"))
+        known = ranges.where(F.col("feature").isin(cols)).groupBy(key).agg(
+            F.map_from_entries(F.collect_list(F.struct("feature", pair))).alias("_ranges")
+        )
+        joined = df.join(known, key, "left").withColumns({c: _scaled(F.col(c), *_bounds(c)) for c in cols})
+        return joined.select(*df.columns)
     whole = Window.partitionBy(key)
     scaled = {c: _scaled(F.col(c), F.min(c).over(whole), F.max(c).over(whole)) for c in cols}
     return df.withColumns(scaled)

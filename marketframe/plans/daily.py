@@ -7,9 +7,12 @@ has any) and returns the result as a DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.functions import BAR_FIELDS, nan_to_null
 from marketframe.operators import bars as bar_ops
 from marketframe.operators import catalog as catalog_ops
 from marketframe.operators import gaps, reports, reshape
@@ -21,13 +24,16 @@ from marketframe.plans.common import (
     out_path,
     resolve_as_of,
 )
-from marketframe.sources import landing, sinks
+from marketframe.sources import landing, schemas, sinks
+from marketframe.sources.text_records import parse_lines
 
 # Tickers and field of the dashboard's comparison matrix.
 MATRIX_TICKERS = ("KXB-USD", "QRN-USD", "^TRV30", "EURQZL=X")
 MATRIX_FIELD = "close"
 # Instrument loaded by the single-series view.
 SERIES_SYMBOL = "KXB-USD"
+# First delivery that the vendor also sends as text files.
+FILES_SINCE = "2024-01-01"
 
 
 def _merge_bars(rows: DataFrame) -> DataFrame:
@@ -159,3 +165,28 @@ def field_matrix(
 ) -> DataFrame:
     """One field of clean bars as a date-by-ticker matrix; only the listed tickers' rows are read."""
     return reshape.field_matrix(clean_bars_of(spark, data_dir, list(tickers)), field, list(tickers))
+
+
+def scan_bars_formats(spark: SparkSession, data_dir: str, since: str = FILES_SINCE) -> DataFrame:
+    """Vendor bars from CSV and JSON lines, each told whether the ``daily_bars`` landing has the same delivery.
+
+    Writes ``quarantine_bar_files`` (malformed lines with file name and line number)
+    and ``bars_without_file`` (deliveries loaded from ``since`` on that no file holds).
+    """
+    columns = schemas.DAILY_BARS.names
+    lines = landing.bar_files(spark, data_dir)
+    parsed = parse_lines(lines, schemas.DAILY_BARS, required=["symbol", "bar_date", "loaded_at"])
+    sinks.write_table(
+        parsed.where("is_malformed").select("file_name", "line_no", "format", "line"), out_path(spark, data_dir, "quarantine_bar_files")
+    )
+    rows = parsed.where("not is_malformed").select("line_id", *columns)
+    landed = landing.daily_bars(spark, data_dir).withColumns({c: nan_to_null(c) for c in BAR_FIELDS}).distinct()
+
+    def same(a: DataFrame, b: DataFrame):
+        return reduce(lambda x, y: x & y, (a[c].eqNullSafe(b[c]) for c in columns))
+
+    recent = landed.where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
+    sinks.write_table(recent.join(rows, same(recent, rows), "left_anti"), out_path(spark, data_dir, "bars_without_file"))
+    marked = landed.withColumn("_found", F.lit(True))
+    joined = rows.join(marked, same(rows, marked), "left")
+    return joined.select("line_id", *(rows[c] for c in columns), F.coalesce("_found", F.lit(False)).alias("in_parquet"))

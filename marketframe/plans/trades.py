@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe.operators import bars as bar_ops
-from marketframe.plans.common import out_path
+from marketframe.operators.joins import asof_join
+from marketframe.plans.common import clean_bars, out_path
 from marketframe.sources import landing, sinks
 
 
@@ -26,3 +28,21 @@ def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades set aside with the reason, written to a side table (a rerun overwrites it)."""
     rejected = bar_ops.trade_rejections(landing.trades(spark, data_dir))
     return sinks.write_table(rejected, out_path(spark, data_dir, "trade_quarantine"))
+
+
+def trades_with_last_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid trade with its coin's last daily close before the trade's day, and the change since in percent.
+
+    A close becomes known at the end of its day, so no trade sees the bar of its own day.
+    """
+    raw = landing.trades(spark, data_dir)
+    trades = bar_ops.valid_trades(raw).select("trade_id", "symbol", "ts", "price")
+    closes = clean_bars(spark, data_dir).where("close is not null").select(
+        "symbol",
+        F.date_add("date", 1).cast("timestamp_ntz").alias("known_at"),
+        F.col("date").alias("close_date"),
+        F.col("close").alias("last_close"),
+    )
+    last = raw.select(F.max("ts")).scalar()
+    joined = asof_join(trades, closes, ["symbol"], "ts", "known_at", ["close_date", "last_close"], last)
+    return joined.withColumn("change_pct", 100 * (F.col("price") / F.col("last_close") - 1))

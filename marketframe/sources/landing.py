@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from marketframe.sources import schemas
 
 
+FORMAT_CONF = "spark.marketframe.landing.format"
+
+
 def landing_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     """Location of one landed table inside ``data_dir``."""
     return os.path.join(data_dir, f"{name}.{fmt}")
@@ -38,8 +41,19 @@ def read_table(
     return reader.format(fmt).load(path)
 
 
-def read_landing(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One of the landing tables (daily_bars, trades, macro_bars, ticker_lists, chart_requests)."""
+def landing_format(spark: SparkSession, name: str) -> str:
+    """File format in which a table lands.
+
+    The session setting ``spark.marketframe.landing.format.<table>`` names it, or
+    ``spark.marketframe.landing.format`` for all tables; without either it is Parquet.
+    """
+    general = spark.conf.get(FORMAT_CONF, "parquet")
+    return spark.conf.get(f"{FORMAT_CONF}.{name}", general)
+
+
+def read_landing(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """One of the tables in ``schemas.LANDING``, in the format ``fmt`` or else the session's."""
+    fmt = fmt or landing_format(spark, name)
     return read_table(spark, landing_path(data_dir, name, fmt), schemas.LANDING[name], fmt)
 
 
@@ -61,3 +75,7 @@ def ticker_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing(spark, data_dir, "chart_requests")
+
+
+def bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landing(spark, data_dir, "bar_files")

@@ -77,10 +77,21 @@ CHART_REQUESTS = StructType(
     ]
 )
 
+BAR_FILES = StructType(
+    [
+        StructField("line_id", LongType()),
+        StructField("file_name", StringType()),
+        StructField("format", StringType()),
+        StructField("line_no", IntegerType()),
+        StructField("line", StringType()),
+    ]
+)
+
 LANDING = {
     "daily_bars": DAILY_BARS,
     "trades": TRADES,
     "macro_bars": MACRO_BARS,
     "ticker_lists": TICKER_LISTS,
     "chart_requests": CHART_REQUESTS,
+    "bar_files": BAR_FILES,
 }

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("daily_bars", "trades", "macro_bars", "ticker_lists", "chart_requests")
+TABLES = ("daily_bars", "trades", "macro_bars", "ticker_lists", "chart_requests", "bar_files")
 
 
 def duckdb_rows(sql: str, folder: str) -> pd.DataFrame:
