@@ -170,12 +170,13 @@ def field_matrix(
 def scan_bars_formats(spark: SparkSession, data_dir: str, since: str = FILES_SINCE) -> DataFrame:
     """Vendor bars from CSV and JSON lines, each told whether the ``daily_bars`` landing has the same delivery.
 
-    Writes ``quarantine_bar_files`` (malformed lines with file name and line number)
+    Writes ``bar_files_parsed`` (every line with its typed fields), ``quarantine_bar_files`` (malformed lines with file name and line number)
     and ``bars_without_file`` (deliveries loaded from ``since`` on that no file holds).
     """
     columns = schemas.DAILY_BARS.names
     lines = landing.bar_files(spark, data_dir)
     parsed = parse_lines(lines, schemas.DAILY_BARS, required=["symbol", "bar_date", "loaded_at"])
+    parsed = sinks.write_table(parsed, out_path(spark, data_dir, "bar_files_parsed"))
     sinks.write_table(
         parsed.where("is_malformed").select("file_name", "line_no", "format", "line"), out_path(spark, data_dir, "quarantine_bar_files")
     )

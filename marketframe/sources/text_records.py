@@ -18,8 +18,10 @@ JSON_STRING = r'"(?:[^"\\]|\\.)*+"'
 JSON_PAIR = rf'{JSON_STRING}\s*+:\s*+(?:{JSON_STRING}|[^\s",{{}}\[\]]++)'
 #: One object without objects or lists inside, and nothing after it.
 JSON_RECORD = rf"^\s*+\{{\s*+{JSON_PAIR}(?:\s*+,\s*+{JSON_PAIR})*+\s*+\}}\s*+$"
-#: Texts that stand for a missing value, and the form that each type's other values have.
-MISSING = {DoubleType: ("", "null", "NaN"), LongType: ("", "null")}
+#: Column for a record that the JSON reader could not finish.
+BROKEN = "_broken"
+#: Texts that stand for a missing number (a bare NaN comes back in quotes), and the form that each type's other values have.
+MISSING = {DoubleType: ("", "null", "NaN", '"NaN"'), LongType: ("", "null")}
 FORMS = {
     DoubleType: r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$",
     LongType: r"^[+-]?[0-9]+$",
@@ -28,24 +30,22 @@ FORMS = {
 }
 
 
-def _csv_fields(line: Column, schema: StructType) -> Column:
-    """The line's fields by name, or null if their number is not the schema's."""
+def _csv_records(line: Column, schema: StructType) -> Column:
+    """The line's fields as a list of one record, or null if their number is not the schema's."""
     marked = F.concat(F.lit(","), line)
     whole = marked.rlike(f"^(?:,{CSV_FIELD}){{{len(schema)}}}$")
     parts = F.regexp_extract_all(marked, F.lit(f",{CSV_FIELD}"), F.lit(0))
     bare = F.transform(parts, lambda p: F.regexp_replace(p, '^,"?|"$', ""))
-    named = F.struct(*(F.get(bare, F.lit(i)).alias(f.name) for i, f in enumerate(schema)))
-    return F.when(whole, named)
+    named = [(lambda f, i=i, n=n: F.get(f, F.lit(i)).alias(n)) for i, n in enumerate(schema.names)]
+    broken = F.lit(None).cast("string").alias(BROKEN)
+    return F.when(whole, F.transform(F.array(bare), lambda f: F.struct(*(field(f) for field in named), broken)))
 
 
-def _json_fields(line: Column, schema: StructType) -> Column:
-    """The object's values by name as text, or null if the line is no flat object."""
-    texts = StructType([StructField(f.name, StringType()) for f in schema] + [StructField("_broken", StringType())])
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_broken"}
-    parsed = F.from_json(line, texts, options)
-    # A bare NaN comes back in quotes.
-    named = F.struct(*(F.regexp_replace(parsed[f.name], '^"(.*)"$', "$1").alias(f.name) for f in schema))
-    return F.when(line.rlike(JSON_RECORD) & parsed["_broken"].isNull(), named)
+def _json_records(line: Column, schema: StructType) -> Column:
+    """The object's values as text, as a list of one record, or null if the line is no flat object."""
+    texts = StructType([StructField(n, StringType()) for n in (*schema.names, BROKEN)])
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": BROKEN}
+    return F.when(line.rlike(JSON_RECORD), F.array(F.from_json(line, texts, options)))
 
 
 def _typed(text: Column, field: StructField) -> tuple[Column, Column]:
@@ -68,17 +68,16 @@ def parse_lines(lines: DataFrame, schema: StructType, required: list[str], line:
     type; all its fields are then null. ``schema`` may have text, whole and decimal numbers, dates and times.
     """
     text, form = F.col(line), F.lower(F.col(fmt))
-    fields = F.when(form == "csv", _csv_fields(text, schema)).when(form == "json", _json_fields(text, schema))
-    rows = lines.where(text != "").withColumn("_fields", fields)
-    is_header = reduce(lambda a, b: a & b, (F.col("_fields")[f.name] == f.name for f in schema))
-    rows = rows.where(~((form == "csv") & F.coalesce(is_header, F.lit(False))))
-    typed = {f.name: _typed(F.col("_fields")[f.name], f) for f in schema}
-    rows = rows.select(
-        *lines.columns, "_fields", F.struct(*(v.alias(n) for n, (v, _) in typed.items())).alias("_values"),
-        reduce(lambda a, b: a & b, (fits for _, fits in typed.values())).alias("_fits"),
-    )
-    complete = reduce(lambda a, b: a & b, (F.col("_values")[n].isNotNull() for n in required), F.lit(True))
-    good = F.coalesce(F.col("_fields").isNotNull() & F.col("_fits") & complete, F.lit(False))
-    return rows.select(
-        *lines.columns, *(F.when(good, F.col("_values")[f.name]).alias(f.name) for f in schema), (~good).alias("is_malformed")
-    )
+    records = F.when(form == "csv", _csv_records(text, schema)).when(form == "json", _json_records(text, schema))
+    # Taking the record out of a list makes its fields plain columns, so that a line is read only once.
+    names = [f"_{n}" for n in schema.names]
+    rows = lines.where(text != "").select(*lines.columns, records.isNotNull().alias("_is_record"), F.inline_outer(records).alias(*names, BROKEN))
+    is_header = reduce(lambda a, b: a & b, (F.col(f"_{n}").eqNullSafe(n) for n in schema.names))
+    rows = rows.where(~((form == "csv") & is_header))
+    typed = {f.name: _typed(F.col(f"_{f.name}"), f) for f in schema}
+    good = F.col("_is_record") & F.col(BROKEN).isNull()
+    for name, (value, fits) in typed.items():
+        good = good & fits & (value.isNotNull() if name in required else F.lit(True))
+    rows = rows.withColumn("_good", F.coalesce(good, F.lit(False)))
+    values = (F.when(F.col("_good"), value).alias(name) for name, (value, _) in typed.items())
+    return rows.select(*lines.columns, *values, (~F.col("_good")).alias("is_malformed"))
