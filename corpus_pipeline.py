@@ -33,13 +33,17 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id, once."""
+    """Keep one document of each group of near duplicates, the one with the smallest id, once.
+
+    Rows that share an id but not their text are different documents, and all stay.
+    """
     found = stored(near_duplicates(docs))
     rest = _without(docs, found.where(~F.col("kept")))
     repeated = found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return rest
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    once = rest.join(repeated, "doc_id", "left_semi").withColumn("_text_key", text_key(F.col("text")))
+    once = once.dropDuplicates(["doc_id", "_text_key"])
     return rest.join(repeated, "doc_id", "left_anti").unionByName(once.select(*rest.columns))
 
 

@@ -47,3 +47,11 @@ def worker_cache(name: str, make: Callable[[], object]) -> object:
     if name not in holder.__dict__:
         holder.__dict__[name] = make()
     return holder.__dict__[name]
+
+
+def release_worker_caches() -> None:
+    """Forget what earlier tasks of this process kept; for tasks that need the memory and none of it."""
+    holder = sys.modules.get("marketframe_worker_cache")
+    if holder:
+        for name in [n for n in vars(holder) if not n.startswith("__")]:
+            delattr(holder, name)

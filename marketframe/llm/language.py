@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm.common import read_table
+from marketframe.llm.common import read_table, release_worker_caches
 from marketframe.llm.words import WordHasher, mix
 
 CHAIN = 64
@@ -168,20 +168,22 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     texts without a letter are ``und`` with score 0, as is everything if the model has
     learned no language. Other columns stay; repeated rows get equal results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays can be read by executors that lack this package.
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.transitions))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, features = shared.value, WordFeatures()
+        release_worker_caches()
+        (languages, weights, transitions), features = shared.value, WordFeatures()
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
             names, scores = [], []
             for _, counts, grams, starts, words in features.slices(texts):
-                total = np.zeros((len(counts), len(model.languages)))
+                total = np.zeros((len(counts), len(languages)))
                 if len(words):
-                    found, _ = forward_backward(emissions(model.weights, grams, starts, words), counts, model.transitions)
+                    found, _ = forward_backward(emissions(weights, grams, starts, words), counts, transitions)
                     full = np.flatnonzero(counts)
                     total[full] = np.add.reduceat(found, (np.cumsum(counts) - counts)[full], axis=0) / counts[full, None]
-                names += [model.languages[i] for i in total.argmax(axis=1)]
+                names += [languages[i] for i in total.argmax(axis=1)]
                 scores.append(total.max(axis=1))
             columns = [*batch.columns, pa.array(names, pa.string()), pa.array(np.concatenate([*scores, []]), pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
