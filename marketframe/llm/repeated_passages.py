@@ -1,14 +1,20 @@
 """Removal of passages that repeat across documents, by prefix-partitioned suffix trees.
 
-Every word of the corpus starts a suffix. Suffixes with the same first two words lie
-in one subtree; small subtrees share a group that fits one task's memory, and a
-subtree too large for that is split further by its suffixes' whole paths. A tree is
-only needed down to ``window`` words: a 64-bit fingerprint names a path of that depth,
-and sorting the paths of a group finds the deep internal nodes, whose leaves are
-the places of one repeated passage. Leaves after a node's first are removed.
-
-A node that holds a large part of all documents stays small, because each task
-keeps only the first leaf of a node among its own documents and settles the others.
+Every word of the corpus starts a suffix, and only the first ``window`` words of a
+suffix matter. The tree over all of them is split into subtrees that each fit one
+task's memory:
+
+1. In every window, the word sequence of ``ANCHOR_WORDS`` words with the smallest
+   fingerprint is its anchor. Equal windows have equal anchors, and neighbouring
+   windows mostly share one, so a passage reaches few subtrees and its words travel about three times.
+2. The anchor is the prefix that names a window's subtree. Where more windows share
+   anchors than a task can hold, the prefix grows to the whole window.
+3. A subtree grows level by level on the words themselves, not on fingerprints. Suffixes
+   alone in their node stop growing. The nodes that reach ``window`` words hold the repeats;
+   their neighbouring starts join to maximal ranges, and all but the earliest place of a node are removed.
+
+Each task first grows the tree of its own documents and sends on only the first place of
+a node, so a passage that stands in a large part of all documents stays small.
 """
 
 from __future__ import annotations
@@ -21,181 +27,225 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm.common import read_table, small, stored
-from marketframe.llm.words import WordHasher
+from marketframe.llm.common import read_table, stored, text_key
+from marketframe.llm.words import WordHasher, mix
 
-#: Suffixes that one task holds, and words that a task gathers before it sends them on.
-GROUP_SUFFIXES = 2_000_000
+#: Windows that one subtree holds, and words that a task gathers before it sends them on.
+GROUP_WINDOWS = 500_000
 GATHERED_WORDS = 1_000_000
-PREFIX_WORDS = 2
-CELLS = 1 << 16
+ANCHOR_WORDS = 4
+#: Anchors are counted in this many cells for each subtree, to find those that need a longer prefix.
+CELLS_PER_GROUP = 64
+#: Place of documents without an id: after all others.
+NO_ID = (1 << 63) - 1
 
-#: Places in documents: ``counts[i]`` starts, as gaps, belong to ``docs[i]``; ``paths`` has a path for each.
-PLACES = "part long, docs array<long>, texts array<long>, counts array<int>, gaps binary, paths binary"
+#: Runs of windows: ``counts[i]`` windows from ``starts[i]`` on; ``words`` holds their words, null if they are known repeats.
+RUNS = "part long, docs array<long>, texts array<long>, starts array<int>, counts array<int>, words binary"
+RANGES = "id long, key long, start int, n int"
 
 
-def pack_gaps(gaps: np.ndarray) -> bytes:
-    """Small non-negative numbers as bytes; each 255 adds to the number that follows."""
-    ends = np.cumsum(gaps // 255 + 1)
-    out = np.full(int(ends[-1]) if len(ends) else 0, 255, np.uint8)
-    out[ends - 1] = gaps % 255
-    return out.tobytes()
+def _numbered(values: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Number equal values, which stand at the places ``at``; -1 elsewhere and for values that occur once."""
+    order = np.argsort(values)
+    ranked = values[order]
+    new = np.ones(len(ranked) + 1, bool)
+    new[1:-1] = ranked[1:] != ranked[:-1]
+    numbers = np.where(new[:-1] & new[1:], -1, np.cumsum(new[:-1]) - 1)
+    out = np.full(size, -1, np.int64)
+    out[at[order]] = numbers
+    return out
 
 
-def unpack_starts(gaps: bytes, counts: np.ndarray) -> np.ndarray:
-    """Word positions from gaps that start anew for each document."""
-    raw = np.frombuffer(gaps, np.uint8)
-    totals = np.cumsum(raw, dtype=np.int64)[raw != 255]
-    firsts = np.cumsum(counts) - counts
-    before = np.concatenate([[0], totals])[firsts]
-    return totals - np.repeat(before, counts)
+def deep_nodes(words: np.ndarray, window: int) -> np.ndarray:
+    """The tree node at depth ``window`` of the suffix at each place, -1 if no other suffix reaches it.
 
-
-def _places(part: int, docs, texts, owner: np.ndarray, starts: np.ndarray, paths: np.ndarray | None) -> list:
-    """A row for places sorted by owner (an index into ``docs``) and start."""
-    new = np.ones(len(owner), bool)
-    new[1:] = owner[1:] != owner[:-1]
+    ``words`` numbers the words. Each level joins two nodes of the level before, so depth doubles.
+    """
+    nodes, depth = _numbered(words, np.arange(len(words)), len(words)), 1
+    while depth < window:
+        step = min(depth, window - depth)
+        at = np.flatnonzero((nodes[:-step] >= 0) & (nodes[step:] >= 0))
+        nodes = _numbered(nodes[at] * (len(words) + 1) + nodes[at + step], at, len(words))
+        depth += step
+    return nodes
+
+
+def _repeats(nodes: np.ndarray, ranks: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of the places later than the first of their node, and of all but one place of each node."""
+    shared = np.flatnonzero(nodes >= 0)
+    order = shared[np.lexsort((starts[shared], ranks[shared], nodes[shared]))]
+    new = np.ones(len(order), bool)
+    new[1:] = nodes[order][1:] != nodes[order][:-1]
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else order
+    later, others = np.zeros(len(nodes), bool), np.zeros(len(nodes), bool)
+    later[order] = (ranks[order] != ranks[first]) | (starts[order] != starts[first])
+    others[order] = ~new
+    return later, others
+
+
+def _ranks(docs: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The order of documents by id, then text; repeated rows share a place."""
+    order = np.lexsort((texts, docs))
+    new = np.ones(len(order), bool)
+    new[1:] = (docs[order][1:] != docs[order][:-1]) | (texts[order][1:] != texts[order][:-1])
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(new)
+    return ranks
+
+
+def _joined(starts: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First index and length of each run of consecutive starts whose other values stay the same."""
+    new = np.ones(len(starts), bool)
+    new[1:] = starts[1:] != starts[:-1] + 1
+    for values in same:
+        new[1:] |= values[1:] != values[:-1]
     firsts = np.flatnonzero(new)
-    gaps = np.diff(starts, prepend=0)
-    gaps[firsts] = starts[firsts]
-    own = owner[firsts]
-    counts = np.diff(np.append(firsts, len(owner)))
-    return [part, docs[own], texts[own], counts, pack_gaps(gaps), None if paths is None else paths.tobytes()]
-
+    return firsts, np.diff(np.append(firsts, len(starts)))
 
-def _batch(rows: list[list]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
-    names = ["part", "docs", "texts", "counts", "gaps", "paths"]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
-
-def _suffixes(texts: pa.Array, window: int, hasher: WordHasher) -> Iterator[tuple[int, np.ndarray, ...]]:
-    """Yield (first row, words of each row, row and start of each suffix of ``window`` words, word fingerprints, their place)."""
-    for first, counts, hashes in hasher.slices(texts):
-        n = np.maximum(counts - window + 1, 0)
-        owner = np.repeat(np.arange(len(counts)), n)
-        starts = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
-        yield first, owner, starts, hashes, starts + (np.cumsum(counts) - counts)[owner]
+def _words(data: bytes) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Borders and numbers of the words in ``data``, where a space ends each word, and the numbered words."""
+    borders = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1)
+    words = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(data)])
+    words = words.dictionary_encode()
+    return borders, words.indices.to_numpy().astype(np.int64), words.dictionary
 
 
-def _cells(hasher: WordHasher, hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return (hasher.rolling(hashes, at, at + PREFIX_WORDS) >> np.uint64(48)).astype(np.int64)
+class _Block:
+    """Some whole documents: their words, and the place and anchor of each window."""
 
-
-def _groups(docs: DataFrame, window: int) -> np.ndarray:
-    """For each cell of prefixes, its first group and over how many groups its suffixes are dealt."""
+    def __init__(self, texts: list[bytes], counts: list[int], window: int, hasher: WordHasher):
+        self.data = b"".join(texts)
+        self.borders, self.words, known = _words(self.data)
+        counts = np.array(counts, np.int64)
+        n = np.maximum(counts - window + 1, 0)
+        self.owner = np.repeat(np.arange(len(counts)), n)
+        self.starts = np.arange(len(self.owner)) - np.repeat(np.cumsum(n) - n, n)
+        self.at = self.starts + (np.cumsum(counts) - counts)[self.owner]
+        edges = np.frombuffer(known.buffers()[1], np.int64)[: len(known) + 1]
+        codes = hasher.codes[np.frombuffer(known.buffers()[2] or b"", np.uint8)]
+        self.hashes = hasher.rolling(codes, edges[:-1], edges[1:])[self.words]
+        length = min(ANCHOR_WORDS, window)
+        ends = np.minimum(np.arange(len(self.words)) + length, len(self.words))
+        prefixes = hasher.rolling(self.hashes, np.arange(len(self.words)), ends)
+        # The smallest upper half wins, then the leftmost place, which the lower half holds.
+        least = (prefixes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(self.words), dtype=np.uint64)
+        covered = 1
+        while covered < window - length + 1:
+            step = min(covered, window - length + 1 - covered)
+            least[:-step] = np.minimum(least[:-step], least[step:])
+            covered += step
+        self.anchor = (least[self.at] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        self.prefix = prefixes[self.anchor]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np.ndarray, np.ndarray, _Block]]:
+    """Yield (ids, text keys, block) for batches of id, key and text."""
+    hasher = WordHasher(lower=False)
+    docs, keys, texts, counts, total = [], [], [], [], 0
+    for batch in batches:
+        for doc, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            words = (text.as_py() or "").encode().split()
+            if len(words) < window:
+                continue
+            docs.append(doc)
+            keys.append(key)
+            texts.append(b" ".join(words) + b" ")
+            counts.append(len(words))
+            total += len(words)
+            if total >= GATHERED_WORDS:
+                yield np.array(docs), np.array(keys), _Block(texts, counts, window, hasher)
+                docs, keys, texts, counts, total = [], [], [], [], 0
+    if docs:
+        yield np.array(docs), np.array(keys), _Block(texts, counts, window, hasher)
+
+
+def _crowded(docs: DataFrame, window: int, cells: int) -> dict[int, int]:
+    """Over how many subtrees to deal each cell of anchors that holds too many windows for one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, totals = WordHasher(lower=False), np.zeros(CELLS, np.int64)
-        for batch in batches:
-            for *_, hashes, at in _suffixes(batch.column(0), window, hasher):
-                totals += np.bincount(_cells(hasher, hashes, at), minlength=CELLS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CELLS)), pa.array(totals)], ["cell", "n"])
+        for _, _, block in _blocks(batches, window):
+            found, n = np.unique(block.prefix % np.uint64(cells), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["cell", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    sizes = np.zeros(CELLS, np.int64)
-    for row in counted.collect():
-        sizes[row.cell] = row.n
-    spread = np.maximum(-(-sizes // GROUP_SUFFIXES), 1)
-    packed = np.cumsum(np.where(spread == 1, sizes, 0)) // GROUP_SUFFIXES
-    own = packed.max() + 1 + np.cumsum(np.where(spread > 1, spread, 0)) - spread
-    return np.stack([np.where(spread == 1, packed, own), spread])
+    counted = docs.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    return {r.cell: -(-r.n // GROUP_WINDOWS) for r in counted.where(F.col("n") > GROUP_WINDOWS).collect()}
 
 
-def repeated_starts(docs: DataFrame, window: int) -> DataFrame:
-    """Find each place whose next ``window`` words also start earlier in the corpus.
+def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
+    """Find the places whose next ``window`` words also start earlier in the corpus.
 
-    ``docs`` has ``doc_id``, ``key`` (tells rows with one id apart) and ``text``.
-    Returns ``doc_id``, ``key`` and ``gaps``, a list of packed starts.
+    ``docs`` has ``id``, ``key`` (tells rows with one id apart) and ``text``. Returns
+    ``id``, ``key``, ``start`` and ``n``: the ``n`` places from ``start`` on.
     """
-    groups = docs.sparkSession.sparkContext.broadcast(_groups(docs, window))
-
-    def send(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-        sizes = np.cumsum([0, *(len(h[0]) for h in held)])
-        docs, texts = (np.concatenate([h[k] for h in held]) for k in (0, 1))
-        owner = np.concatenate([h[2] + s for h, s in zip(held, sizes)])
-        starts, paths, part = (np.concatenate([h[k] for h in held]) for k in (3, 4, 5))
-        if not len(owner):
-            return
-        rank = np.empty(len(docs), np.int64)
-        by_id = np.lexsort((texts, docs))
-        same = (np.diff(docs[by_id], prepend=docs[by_id[:1]] - 1) == 0) & (np.diff(texts[by_id], prepend=0) == 0)
-        rank[by_id] = np.cumsum(~same)
-        order = np.lexsort((starts, rank[owner], paths))
-        later, repeats = _later(paths[order], rank[owner][order], starts[order])
-        settled = np.sort(order[later])
-        rows = []
-        if len(settled):
-            rows.append(_places(-1 - int(docs[0] & 1023), docs, texts, owner[settled], starts[settled], None))
-        keep = np.ones(len(owner), bool)
-        keep[order[repeats]] = False
-        own = np.flatnonzero(keep)
-        own = own[np.argsort(part[own], kind="stable")]
-        bounds = np.flatnonzero(np.diff(part[own], prepend=-1)).tolist() + [len(own)]
-        for a, b in zip(bounds, bounds[1:]):
-            at = own[a:b]
-            rows.append(_places(int(part[at[0]]), docs, texts, owner[at], starts[at], paths[at]))
-        for i in range(0, len(rows), 64):
-            yield _batch(rows[i : i + 64])
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = size // (4 * GROUP_WINDOWS) + 1
+    cells = groups * CELLS_PER_GROUP
+    crowded = _crowded(docs, window, cells)
+    hot = np.array(sorted(crowded), np.int64)
+    spread = np.array([crowded[c] for c in hot.tolist()], np.uint64)
+    first_part = groups + np.cumsum(spread).astype(np.int64) - spread.astype(np.int64)
+    split = docs.sparkSession.sparkContext.broadcast((hot, spread, first_part))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, (first_group, spread) = WordHasher(lower=False), groups.value
-        held, words = [], 0
-        for batch in batches:
-            docs, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for first, owner, starts, hashes, at in _suffixes(batch.column(2), window, hasher):
-                paths, cells = hasher.rolling(hashes, at, at + window), _cells(hasher, hashes, at)
-                part = first_group[cells] + (paths % spread[cells].astype(np.uint64)).astype(np.int64)
-                last = first + (int(owner[-1]) + 1 if len(owner) else 0)
-                held.append((docs[first:last], texts[first:last], owner, starts, paths, part))
-                words += len(hashes)
-                if words >= GATHERED_WORDS:
-                    yield from send(held)
-                    held, words = [], 0
-        if held:
-            yield from send(held)
+        hot, spread, first_part = split.value
+        hasher = WordHasher(lower=False)
+        for docs, keys, block in _blocks(batches, window):
+            nodes = deep_nodes(block.words, window)[block.at]
+            later, others = _repeats(nodes, _ranks(docs, keys)[block.owner], block.starts)
+            rows = []
+            if later.any():
+                owner, starts = block.owner[later], block.starts[later]
+                firsts, n = _joined(starts, owner)
+                own = int(mix(np.array([docs[0] ^ keys[0]]).view(np.uint64))[0] >> np.uint64(1))
+                rows.append([-1 - own, docs[owner[firsts]], keys[owner[firsts]], starts[firsts], n, None])
+            sent = np.flatnonzero(~others)
+            cell = (block.prefix[sent] % np.uint64(cells)).astype(np.int64)
+            part = cell % groups
+            if len(hot):
+                near = np.minimum(np.searchsorted(hot, cell), len(hot) - 1)
+                split_up = np.flatnonzero(hot[near] == cell)
+                at, near = block.at[sent[split_up]], near[split_up]
+                paths = hasher.rolling(block.hashes, at, at + window)
+                part[split_up] = first_part[near] + (paths % spread[near]).astype(np.int64)
+            owner, starts, at = block.owner[sent], block.starts[sent], block.at[sent]
+            firsts, n = _joined(starts, owner, part)
+            order = np.argsort(part[firsts], kind="stable")
+            firsts, n = firsts[order], n[order]
+            begins, ends = block.borders[at[firsts]].tolist(), block.borders[at[firsts] + n + window - 1].tolist()
+            bounds = np.flatnonzero(np.diff(part[firsts], prepend=-1)).tolist() + [len(firsts)]
+            view = memoryview(block.data)
+            for a, b in zip(bounds, bounds[1:]):
+                run = firsts[a:b]
+                words = b"".join([view[i:j] for i, j in zip(begins[a:b], ends[a:b])])
+                rows.append([int(part[run[0]]), docs[owner[run]], keys[owner[run]], starts[run], n[a:b], words])
+            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary()]
+            names = ["part", "docs", "texts", "starts", "counts", "words"]
+            for i in range(0, len(rows), 64):
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows[i : i + 64]), kinds)]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     def grow(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        known = [[r["docs"], r["texts"], r["counts"], r["gaps"]] for r in rows if r["paths"] is None]
-        rows = [r for r in rows if r["paths"] is not None]
-        if rows:
-            counts = [np.array(r["counts"]) for r in rows]
-            starts = np.concatenate([unpack_starts(r["gaps"], c) for r, c in zip(rows, counts)])
-            paths = np.concatenate([np.frombuffer(r["paths"], np.uint64) for r in rows])
-            docs, texts = (np.concatenate([np.array(r[k], np.int64) for r in rows]) for k in ("docs", "texts"))
-            owner = np.repeat(np.arange(len(docs)), np.concatenate(counts))
-            # Only paths that occur twice are internal nodes; the other leaves need no further sorting.
-            order = np.argsort(paths, kind="stable")
-            same = paths[order][1:] == paths[order][:-1]
-            twice = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
-            ids, keys = docs[owner[twice]], texts[owner[twice]]
-            order = np.lexsort((starts[twice], keys, ids, paths[twice]))
-            at = twice[order]
-            label = np.cumsum((np.diff(ids[order], prepend=0) != 0) | (np.diff(keys[order], prepend=0) != 0))
-            later, _ = _later(paths[at], label, starts[at])
-            found = np.sort(at[later])
-            if len(found):
-                known.append(_places(0, docs, texts, owner[found], starts[found], None)[1:5])
-        out = []
-        for docs, texts, counts, gaps in known:
-            raw = np.frombuffer(gaps, np.uint8)
-            ends = np.append(0, np.flatnonzero(raw != 255) + 1)[np.cumsum(np.append(0, counts))].tolist()
-            out += [(d, t, gaps[a:b]) for d, t, a, b in zip(docs, texts, ends, ends[1:])]
-        kinds = {"doc_id": pa.int64(), "key": pa.int64(), "gaps": pa.binary()}
-        return pa.table({n: pa.array([o[i] for o in out], t) for i, (n, t) in enumerate(kinds.items())})
-
-    places = docs.select("doc_id", "key", "text").mapInArrow(scatter, PLACES)
-    found = places.groupBy("part").applyInArrow(grow, "doc_id long, key long, gaps binary")
-    return found.groupBy("doc_id", "key").agg(F.collect_list("gaps").alias("gaps"))
-
-
-def _later(paths: np.ndarray, label: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For leaves sorted by path and place: those at a later place than their node's first, and all but the first."""
-    new = np.ones(len(paths), bool)
-    new[1:] = paths[1:] != paths[:-1]
-    first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(paths) else np.zeros(0, np.int64)
-    return np.flatnonzero((label != label[first]) | (starts != starts[first])), np.flatnonzero(~new)
+        docs, keys, starts, counts = (
+            pa.concat_arrays([c.flatten() for c in table.column(n).chunks]).to_numpy() for n in ("docs", "texts", "starts", "counts")
+        )
+        if table.column("part")[0].as_py() >= 0:
+            counts = counts.astype(np.int64)
+            _, words, _ = _words(b"".join(table.column("words").to_pylist()))
+            run = np.repeat(np.arange(len(counts)), counts)
+            offset = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
+            lengths = counts + window - 1
+            nodes = deep_nodes(words, window)[(np.cumsum(lengths) - lengths)[run] + offset]
+            places = starts[run] + offset
+            later, _ = _repeats(nodes, _ranks(docs, keys)[run], places)
+            run, places = run[later], places[later]
+            firsts, counts = _joined(places, run)
+            docs, keys, starts = docs[run[firsts]], keys[run[firsts]], places[firsts]
+        return pa.table(
+            {"id": docs, "key": keys, "start": pa.array(starts, pa.int32()), "n": pa.array(counts, pa.int32())}
+        )
+
+    return docs.mapInArrow(scatter, RUNS).groupBy("part").applyInArrow(grow, RANGES)
 
 
 def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -206,29 +256,32 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     columns are ignored. Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``,
     the words that stay, joined by one space. Null and empty texts have no words. Rows
     that repeat an id with another text count as documents in an order of their own;
-    fully repeated rows are one document and get equal results.
+    fully repeated rows are one document and get equal results. Documents without an id come last.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.crc32(F.coalesce("text", F.lit(""))).alias("key"), "text")
-    found = stored(repeated_starts(docs, window))
+    doc_id = F.col("doc_id").cast("long")
+    docs = docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(NO_ID)).alias("id"), text_key(F.col("text")).alias("key"), "text")
+    found = repeated_ranges(docs.select("id", "key", "text"), window)
+    found = stored(found.groupBy("id", "key").agg(F.collect_set(F.struct("start", "n")).alias("ranges")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, total, kept = [], [], []
-            for text, gaps in zip(batch.column(1), batch.column(2)):
+            for text, ranges in zip(batch.column(1), batch.column(2)):
                 words = (text.as_py() or "").encode().split()
-                edges = np.zeros(len(words) + 1, np.int64)
-                for packed in gaps.as_py() or ():
-                    starts = unpack_starts(packed, np.array([np.count_nonzero(np.frombuffer(packed, np.uint8) != 255)]))
+                stays = np.ones(len(words), bool)
+                if ranges.is_valid:
+                    starts, n = (ranges.values.field(i).to_numpy() for i in (0, 1))
+                    edges = np.zeros(len(words) + 1, np.int64)
                     np.add.at(edges, starts, 1)
-                    np.add.at(edges, starts + window, -1)
-                stays = np.cumsum(edges[:-1]) == 0
+                    np.add.at(edges, starts + n + window - 1, -1)
+                    stays = np.cumsum(edges[:-1]) == 0
                 total.append(len(words))
                 removed.append(len(words) - int(stays.sum()))
                 kept.append(b" ".join(compress(words, stays.tolist())).decode())
             columns = [batch.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
 
-    marked = docs.join(small(found), ["doc_id", "key"], "left").select("doc_id", "text", "gaps")
+    marked = docs.join(found, ["id", "key"], "left").select("doc_id", "text", "ranges")
     return marked.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 

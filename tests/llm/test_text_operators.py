@@ -158,7 +158,7 @@ def test_packing_keeps_every_capacity(docs, nothing):
 
 
 def test_repeated_passages_match_brute_force(docs, nothing, monkeypatch):
-    monkeypatch.setattr(repeated_passages, "GROUP_SUFFIXES", 500)
+    monkeypatch.setattr(repeated_passages, "GROUP_WINDOWS", 500)
     monkeypatch.setattr(repeated_passages, "GATHERED_WORDS", 900)
     seen, want = set(), {}
     for i, t, *_ in texts()[:-2]:
