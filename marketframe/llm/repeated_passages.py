@@ -28,14 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.common import read_table, stored, text_key
-from marketframe.llm.words import WordHasher, mix
+from marketframe.llm.words import BASE, WordHasher, mix
 
 #: Windows that one subtree holds, and words that a task gathers before it sends them on.
 GROUP_WINDOWS = 500_000
 GATHERED_WORDS = 1_000_000
 ANCHOR_WORDS = 4
-#: Anchors are counted in this many cells for each subtree, to find those that need a longer prefix.
-CELLS_PER_GROUP = 64
 #: Place of documents without an id: after all others.
 NO_ID = (1 << 63) - 1
 
@@ -46,6 +44,11 @@ RANGES = "id long, key long, start int, n int"
 
 def _numbered(values: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """Number equal values, which stand at the places ``at``; -1 elsewhere and for values that occur once."""
+    # A value alone in its hash bucket occurs once and needs no sorting.
+    bits = len(values).bit_length() + 2
+    buckets = ((values.astype(np.uint64) * np.uint64(BASE)) >> np.uint64(64 - bits)).astype(np.int64)
+    shared = np.bincount(buckets, minlength=1)[buckets] > 1
+    values, at = values[shared], at[shared]
     order = np.argsort(values)
     ranked = values[order]
     new = np.ones(len(ranked) + 1, bool)
@@ -61,7 +64,7 @@ def deep_nodes(words: np.ndarray, window: int) -> np.ndarray:
 
     ``words`` numbers the words. Each level joins two nodes of the level before, so depth doubles.
     """
-    nodes, depth = _numbered(words, np.arange(len(words)), len(words)), 1
+    nodes, depth = np.where(np.bincount(words, minlength=1)[words] > 1, words, -1), 1
     while depth < window:
         step = min(depth, window - depth)
         at = np.flatnonzero((nodes[:-step] >= 0) & (nodes[step:] >= 0))
@@ -160,16 +163,25 @@ def _blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np
         yield np.array(docs), np.array(keys), _Block(texts, counts, window, hasher)
 
 
-def _crowded(docs: DataFrame, window: int, cells: int) -> dict[int, int]:
-    """Over how many subtrees to deal each cell of anchors that holds too many windows for one."""
+def _crowded(docs: DataFrame, window: int, tasks: int) -> dict[int, int]:
+    """Over how many subtrees to deal each anchor that has too many windows for one.
+
+    A task reports only anchors that exceed its even share of a subtree. What all
+    ``tasks`` leave out is less than one subtree, so no larger anchor stays unseen.
+    """
+    share = GROUP_WINDOWS / tasks
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchors, totals = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for _, _, block in _blocks(batches, window):
-            found, n = np.unique(block.prefix % np.uint64(cells), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["cell", "n"])
+            firsts, n = _joined(block.starts, block.anchor)
+            anchors, place = np.unique(np.concatenate([anchors, block.prefix[firsts]]), return_inverse=True)
+            totals = np.bincount(place, np.concatenate([totals, n]), len(anchors)).astype(np.int64)
+        many = totals > share
+        yield pa.RecordBatch.from_arrays([pa.array(anchors[many].view(np.int64)), pa.array(totals[many])], ["anchor", "n"])
 
-    counted = docs.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    return {r.cell: -(-r.n // GROUP_WINDOWS) for r in counted.where(F.col("n") > GROUP_WINDOWS).collect()}
+    counted = docs.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return {r.anchor: -(-r.n // GROUP_WINDOWS) + 1 for r in counted.where(F.col("n") > GROUP_WINDOWS).collect()}
 
 
 def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
@@ -178,10 +190,10 @@ def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
     ``docs`` has ``id``, ``key`` (tells rows with one id apart) and ``text``. Returns
     ``id``, ``key``, ``start`` and ``n``: the ``n`` places from ``start`` on.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = size // (4 * GROUP_WINDOWS) + 1
-    cells = groups * CELLS_PER_GROUP
-    crowded = _crowded(docs, window, cells)
+    sizes = docs.select(F.spark_partition_id().alias("task"), F.octet_length("text").alias("size"))
+    found = sizes.groupBy("task").agg(F.sum("size").alias("size")).agg(F.sum("size").alias("size"), F.count("*").alias("tasks")).first()
+    groups = (found["size"] or 0) // (4 * GROUP_WINDOWS) + 1
+    crowded = _crowded(docs, window, max(found.tasks, 1))
     hot = np.array(sorted(crowded), np.int64)
     spread = np.array([crowded[c] for c in hot.tolist()], np.uint64)
     first_part = groups + np.cumsum(spread).astype(np.int64) - spread.astype(np.int64)
@@ -200,11 +212,11 @@ def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
                 own = int(mix(np.array([docs[0] ^ keys[0]]).view(np.uint64))[0] >> np.uint64(1))
                 rows.append([-1 - own, docs[owner[firsts]], keys[owner[firsts]], starts[firsts], n, None])
             sent = np.flatnonzero(~others)
-            cell = (block.prefix[sent] % np.uint64(cells)).astype(np.int64)
-            part = cell % groups
+            prefix = block.prefix[sent]
+            part = (prefix % np.uint64(groups)).astype(np.int64)
             if len(hot):
-                near = np.minimum(np.searchsorted(hot, cell), len(hot) - 1)
-                split_up = np.flatnonzero(hot[near] == cell)
+                near = np.minimum(np.searchsorted(hot, prefix.view(np.int64)), len(hot) - 1)
+                split_up = np.flatnonzero(hot[near] == prefix.view(np.int64))
                 at, near = block.at[sent[split_up]], near[split_up]
                 paths = hasher.rolling(block.hashes, at, at + window)
                 part[split_up] = first_part[near] + (paths % spread[near]).astype(np.int64)

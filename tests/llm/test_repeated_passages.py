@@ -47,10 +47,10 @@ def test_crowded_prefixes_grow_and_nothing_is_lost(spark, monkeypatch, window):
         parts = [rng.choice([COMMON, rng.choice(passages), " ".join(rng.choices("abcdefghé", k=9))]) for _ in range(rng.randint(0, 9))]
         rows.append((i, "\n".join(parts)))
     rows += [(600 + i, COMMON + " " + passages[0]) for i in range(60)]
-    monkeypatch.setattr(repeated_passages, "GROUP_WINDOWS", 60)
+    monkeypatch.setattr(repeated_passages, "GROUP_WINDOWS", 40)
     monkeypatch.setattr(repeated_passages, "GATHERED_WORDS", 150)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    assert repeated_passages._crowded(docs.selectExpr("coalesce(doc_id, 0)", "0L", "text"), window, 64)
+    assert repeated_passages._crowded(docs.selectExpr("coalesce(doc_id, 0)", "0L", "text"), window, 5)
     got = repeated_passages.without_repeats(docs, window).collect()
     assert len(got) == len(rows)
     assert {r.doc_id: tuple(r)[1:] for r in got} == scanned(rows, window)
