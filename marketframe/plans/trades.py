@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import bars as bar_ops
 from marketframe.operators.joins import asof_join
+from marketframe.operators.trade_sizes import daily_trade_sizes, trade_sizes
 from marketframe.plans.common import clean_bars, out_path
 from marketframe.sources import landing, sinks
 
@@ -46,3 +47,10 @@ def trades_with_last_close(spark: SparkSession, data_dir: str) -> DataFrame:
     last = raw.select(F.max("ts")).scalar()
     joined = asof_join(trades, closes, ["symbol"], "ts", "known_at", ["close_date", "last_close"], last)
     return joined.withColumn("change_pct", 100 * (F.col("price") / F.col("last_close") - 1))
+
+
+def trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and large trade sizes per coin and month, answered from stored daily summaries."""
+    daily = daily_trade_sizes(bar_ops.valid_trades(landing.trades(spark, data_dir)))
+    stored = sinks.write_partitioned_by_year(daily, out_path(spark, data_dir, "trade_sizes"))
+    return trade_sizes(stored, F.trunc("date", "month").alias("month"))
