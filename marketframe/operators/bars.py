@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions import BAR_FIELDS, clean_ticker, nan_to_null, normalized_ticker
@@ -113,6 +113,45 @@ def bar_corrections(raw: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def point_in_time_closes(raw: DataFrame, as_of: Column) -> DataFrame:
+    """Per symbol and day up to ``as_of``, the latest close known that evening, and its final value.
+
+    A valid delivery is known from its bar's day or the day it was loaded, whichever is
+    later, until the next delivery of that bar. Once a newer bar has a close that is never
+    withdrawn, older bars no longer matter, so each delivery is spread over the few days
+    on which its bar can be the latest one, not over the rest of the history. A day without
+    any known close has no row; a correction that withdraws the close brings back the bar before.
+    """
+    rows = normalize_deliveries(raw)
+    valid = rows.where(is_priced(rows) & rejection_reason(rows).isNull())
+    known = F.greatest("date", F.to_date("loaded_at"))
+    versions = latest_delivery(valid.withColumn("known", known), ["symbol", "date", "known"])
+    # One shuffle by symbol serves every window and the last aggregate.
+    versions = versions.select("symbol", "date", "known", "close").repartition("symbol")
+    bar = Window.partitionBy("symbol", "date")
+    versions = versions.select(
+        "*",
+        F.lead("known").over(bar.orderBy("known")).alias("replaced"),
+        F.max_by(F.struct("close"), "known").over(bar)["close"].alias("final_close"),
+        F.max(F.when(F.col("close").isNull(), F.col("known"))).over(bar).alias("withdrawn"),
+    )
+    lasting = F.col("close").isNotNull() & (F.col("withdrawn").isNull() | (F.col("known") > F.col("withdrawn")))
+    newer = Window.partitionBy("symbol").orderBy(F.unix_date("date").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    versions = versions.withColumn("outdated", F.min(F.when(lasting, F.col("known"))).over(newer))
+    until = F.least(F.date_sub("replaced", 1), F.date_sub("outdated", 1), as_of)
+    days = versions.where(F.col("close").isNotNull() & (F.col("known") <= until)).select(
+        "symbol", F.explode(F.sequence("known", until)).alias("day"), "date", "close", "final_close"
+    )
+    latest = days.groupBy("symbol", "day").agg(F.max_by(F.struct("date", "close", "final_close"), "date").alias("_b"))
+    return latest.select(
+        "symbol",
+        F.col("day").alias("date"),
+        F.col("_b.date").alias("bar_date"),
+        F.col("_b.close").alias("known_close"),
+        F.col("_b.final_close").alias("final_close"),
+    )
+
+
 # ---------------------------------------------------------------- trade feed
 
 

@@ -106,6 +106,51 @@ def minmax_scale(df: DataFrame, cols: list[str], key: str = "symbol", ranges: Da
     return df.withColumns(scaled)
 
 
+def feature_drift(rows: DataFrame, cols: list[str], key: str = "symbol", tolerance: float = 1e-9) -> DataFrame:
+    """How far each feature left its training range afterwards, one row per symbol and feature.
+
+    ``rows`` has the columns of :func:`chrono_split`. A value counts as ``below`` or ``above``
+    if it passes the bound by more than ``tolerance`` of the bound's size. Without any training value
+    the bounds are null and nothing counts; without later values, or with a constant training
+    feature, the scaled extremes are null.
+    """
+    trained = feature_ranges(rows.where(F.col("split") == "train"), cols, key)
+    bounds = F.struct(F.col("min_value").alias("lo"), F.col("max_value").alias("hi"))
+    trained = trained.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("feature", bounds))).alias("_ranges"))
+    # Bounds meet the rows before these are stacked, so that only partial counts are shuffled by feature.
+    stacked = rows.join(trained, key).select(
+        key,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("feature"),
+                        F.when(F.col("split") != "train", F.col(c).cast("double")).alias("value"),
+                        *[b.alias(name) for b, name in zip(_bounds(c), ("lo", "hi"))],
+                    )
+                    for c in cols
+                ]
+            )
+        ).alias("_f"),
+    ).select(key, "_f.*")
+    value, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
+    counted = stacked.groupBy(key, "feature").agg(
+        F.min("lo").alias("min_value"),
+        F.max("hi").alias("max_value"),
+        F.count("value").alias("days"),
+        F.count_if(value < lo - tolerance * F.abs(lo)).alias("below"),
+        F.count_if(value > hi + tolerance * F.abs(hi)).alias("above"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+    )
+    width = F.col("max_value") - F.col("min_value")
+    return counted.select(
+        key, "feature", "min_value", "max_value", "days", "below", "above",
+        F.try_divide(F.col("least") - F.col("min_value"), width).alias("least_scaled"),
+        F.try_divide(F.col("greatest") - F.col("min_value"), width).alias("greatest_scaled"),
+    )
+
+
 def split_label(i: Column, n: Column, train: float = TRAIN_SHARE, test_start: float = TEST_START_SHARE) -> Column:
     """train if i <= train*n, test if i >= test_start*n, else validation (double arithmetic)."""
     i, n = i.cast("double"), n.cast("double")

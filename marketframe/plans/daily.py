@@ -191,3 +191,8 @@ def scan_bars_formats(spark: SparkSession, data_dir: str, since: str = FILES_SIN
     marked = landed.withColumn("_found", F.lit(True))
     joined = rows.join(marked, same(rows, marked), "left")
     return joined.select("line_id", *(rows[c] for c in columns), F.coalesce("_found", F.lit(False)).alias("in_parquet"))
+
+
+def point_in_time_closes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The latest close of every instrument as it was known on the evening of each day, for backtests."""
+    return bar_ops.point_in_time_closes(landing.daily_bars(spark, data_dir), resolve_as_of(spark, data_dir, as_of))

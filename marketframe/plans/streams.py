@@ -1,6 +1,6 @@
-"""Streaming jobs over the landing folder: trade bars and vendor bar upserts.
+"""Streaming jobs over the landing folder: trade bars, vendor bar upserts and silent instruments.
 
-Both run with an available-now trigger: they process every landed file not
+All run with an available-now trigger: they process every landed file not
 yet committed in their checkpoint, then stop. Scheduled repeatedly (or with a
 processing-time trigger instead) they keep the bar tables current.
 """
@@ -10,11 +10,12 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe.operators import bars as bar_ops
-from marketframe.plans.common import out_path
+from marketframe.plans.common import out_path, resolve_as_of
 from marketframe.sources.landing import landing_path
-from marketframe.streaming import bar_upserts, trade_bars
+from marketframe.streaming import bar_upserts, silent_instruments, trade_bars
 
 
 def landing_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -55,3 +56,14 @@ def stream_trade_bars_late_report(spark: SparkSession, data_dir: str) -> DataFra
     tables = out_path(spark, data_dir, "stream_late_trades")
     trade_bars.run_trade_bars(spark, source, tables, pattern)
     return bar_ops.late_trade_summary(trade_bars.missed_trades(spark, tables))
+
+
+def stream_silent_instruments(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """One alert per instrument that got no newer bar for five days, raised up to the end of ``as_of``.
+
+    Without it the dashboard silently repeats the instrument's last values.
+    """
+    source, pattern = landing_stream_source(spark, data_dir, "daily_bars")
+    tables = out_path(spark, data_dir, "stream_silent_instruments")
+    alerts = silent_instruments.run_silence_watch(spark, source, tables, pattern)
+    return alerts.where(F.to_date("alert_at") <= resolve_as_of(spark, data_dir, as_of))
