@@ -114,27 +114,18 @@ def feature_drift(rows: DataFrame, cols: list[str], key: str = "symbol", toleran
     the bounds are null and nothing counts; without later values, or with a constant training
     feature, the scaled extremes are null.
     """
-    trained = feature_ranges(rows.where(F.col("split") == "train"), cols, key)
-    bounds = F.struct(F.col("min_value").alias("lo"), F.col("max_value").alias("hi"))
-    trained = trained.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("feature", bounds))).alias("_ranges"))
+    trained = rows.where(F.col("split") == "train").groupBy(key).agg(
+        F.array(
+            *[F.struct(F.min(c).cast("double").alias("lo"), F.max(c).cast("double").alias("hi")) for c in cols]
+        ).alias("bound")
+    )
+    later = F.when(F.col("split") != "train", F.array(*[F.col(c).cast("double") for c in cols]))
     # Bounds meet the rows before these are stacked, so that only partial counts are shuffled by feature.
-    stacked = rows.join(trained, key).select(
-        key,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("feature"),
-                        F.when(F.col("split") != "train", F.col(c).cast("double")).alias("value"),
-                        *[b.alias(name) for b, name in zip(_bounds(c), ("lo", "hi"))],
-                    )
-                    for c in cols
-                ]
-            )
-        ).alias("_f"),
-    ).select(key, "_f.*")
+    paired = rows.select(key, F.coalesce(later, F.array_repeat(F.lit(None).cast("double"), len(cols))).alias("value"))
+    stacked = paired.join(trained, key).select(key, F.posexplode(F.arrays_zip("value", "bound")))
+    stacked = stacked.select(key, "pos", "col.value", "col.bound.lo", "col.bound.hi")
     value, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
-    counted = stacked.groupBy(key, "feature").agg(
+    counted = stacked.groupBy(key, "pos").agg(
         F.min("lo").alias("min_value"),
         F.max("hi").alias("max_value"),
         F.count("value").alias("days"),
@@ -145,7 +136,13 @@ def feature_drift(rows: DataFrame, cols: list[str], key: str = "symbol", toleran
     )
     width = F.col("max_value") - F.col("min_value")
     return counted.select(
-        key, "feature", "min_value", "max_value", "days", "below", "above",
+        key,
+        F.get(F.array(*[F.lit(c) for c in cols]), F.col("pos")).alias("feature"),
+        "min_value",
+        "max_value",
+        "days",
+        "below",
+        "above",
         F.try_divide(F.col("least") - F.col("min_value"), width).alias("least_scaled"),
         F.try_divide(F.col("greatest") - F.col("min_value"), width).alias("greatest_scaled"),
     )
