@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from marketframe.operators import reports
@@ -25,3 +27,17 @@ def test_price_history_does_not_broadcast_the_requested_years(spark):
     rows = reports.price_history(_history(spark), _requests(spark, 3))
     assert "SortMergeJoin [symbol" in _plan(rows)
     assert rows.count() == 3 * 2 * 732
+
+
+def test_traces_are_not_broadcast_and_a_busy_ticker_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(reports, "TRACES_PER_COPY", 4)
+    traces = reports.history_traces(_history(spark), _requests(spark, 20))
+    assert "SortMergeJoin [symbol" in _plan(traces)
+    rows = traces.collect()
+    assert len(rows) == 60
+    for r in rows:
+        dates = [x.date for x in r.trace]
+        if r.position == 1:
+            assert dates == []
+        else:
+            assert (len(dates), dates[0], dates[-1]) == (732, dt.date(2020, 1, 1), dt.date(2022, 1, 1)) and dates == sorted(dates)
