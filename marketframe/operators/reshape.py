@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, TimestampNTZType
 
@@ -28,21 +28,23 @@ def panel_column(field: str, ticker: str) -> str:
     return f"{field}:{ticker}"
 
 
-def panel_to_bars(panel: DataFrame, tickers: list[str], fields=BAR_FIELDS, key: str = "symbol") -> DataFrame:
+def panel_to_bars(
+    panel: DataFrame, tickers: list[str], fields=BAR_FIELDS, key: str = "symbol", index=("date",)
+) -> DataFrame:
     """Unpivot a wide panel (one column per field and ticker) into long bars.
 
     Each field is taken by its column name, never by position. A row is kept
-    when at least one of its fields is present.
+    when at least one of its fields is present. ``index`` names the columns that tell the panel's rows apart.
     """
     fields = list(fields)
-    per_ticker = [
-        F.struct(*[F.col(f"`{panel_column(f, t)}`").cast("double").alias(f) for f in fields]).alias(t)
-        for t in tickers
-    ]
-    wide = panel.select("date", *per_ticker)
-    long = wide.unpivot("date", list(tickers), key, "_bar")
-    present = F.greatest(*[F.col(f"_bar.{f}").isNotNull().cast("int") for f in fields]) == 1
-    return long.where(present).select(key, "date", *[F.col(f"_bar.{f}").alias(f) for f in fields])
+
+    def bar(ticker: str) -> Column:
+        names = {f: panel_column(f, ticker).replace("`", "``") for f in fields}
+        return F.struct(F.lit(ticker).alias(key), *[F.col(f"`{n}`").cast("double").alias(f) for f, n in names.items()])
+
+    # Tickers are values here, never column names of their own, so they may hold dots and other signs.
+    long = panel.select(*index, F.inline(F.array(*[bar(t) for t in tickers])))
+    return long.where(F.coalesce(*fields).isNotNull()).select(key, *index, *fields)
 
 
 def simple_type_name(data_type) -> str:

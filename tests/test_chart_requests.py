@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from marketframe.operators import reports
+from marketframe.functions import BAR_FIELDS
+from marketframe.operators import reports, reshape
 
 
 def _history(spark):
@@ -41,3 +42,11 @@ def test_traces_are_not_broadcast_and_a_busy_ticker_is_spread(spark, monkeypatch
             assert dates == []
         else:
             assert (len(dates), dates[0], dates[-1]) == (732, dt.date(2020, 1, 1), dt.date(2022, 1, 1)) and dates == sorted(dates)
+
+
+def test_panel_takes_tickers_with_dots_and_backticks(spark):
+    tickers = ["BRK.B", "100005.QS", "a`b"]
+    cells = [F.lit(float(10 * i + k)).alias(reshape.panel_column(f, t)) for i, t in enumerate(tickers) for k, f in enumerate(BAR_FIELDS)]
+    panel = spark.range(1).select(F.lit(dt.date(2024, 1, 2)).alias("date"), *cells)
+    rows = {r.symbol: tuple(r[f] for f in BAR_FIELDS) for r in reshape.panel_to_bars(panel, tickers).collect()}
+    assert rows == {t: tuple(10.0 * i + k for k in range(6)) for i, t in enumerate(tickers)}
