@@ -1,8 +1,8 @@
 """Streaming jobs over the landing folder: trade bars, vendor bar upserts and silent instruments.
 
 All run with an available-now trigger: they process every landed file not
-yet committed in their checkpoint, then stop. Scheduled repeatedly (or with a
-processing-time trigger instead) they keep the bar tables current.
+yet committed in their checkpoint, then stop. Scheduled repeatedly they keep
+the bar tables current.
 """
 
 from __future__ import annotations

@@ -3,12 +3,14 @@
 A trade is late when it arrives after 00:00 two days past its calendar day.
 Late trades go to a side table and never touch a bar. Accepted trades are
 stored partitioned by trade date (and batch id, so a replayed batch
-overwrites its own files). After each batch the bars of the days it touched
+overwrites its own files), and every batch notes the days it touched. Once all
+waiting files are stored, the bars of the days touched since they were last built
 are recomputed from all stored trades of those days, with repeated trade ids
-counted once. Because late trades are diverted, a batch only ever touches the
-last few days, so the recomputation reads a bounded slice of the store; and
-because bars are recomputed rather than incremented, the result does not
-depend on how the feed was cut into batches or on replays.
+counted once. However many batches hold trades of a day, its trades are thus read once
+in a run. Bars carry the last batch they hold, so a run that
+stops early leaves its days to the next one; and because bars are
+recomputed rather than incremented, the result does not depend on how the feed
+was cut into batches or on replays.
 """
 
 from __future__ import annotations
@@ -26,15 +28,15 @@ from marketframe.sources import schemas, sinks
 WRITERS = 4
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], spread: str = "symbol") -> None:
     """Replace the partitions ``df`` touches, with at most ``WRITERS`` files per partition and batch.
 
-    Rows are clustered on the partition columns and a hash of the symbol, so a
+    Rows are clustered on the partition columns and a hash of ``spread``, so a
     batch in any order writes few files, and one that holds a single day is still
     written by several tasks.
     """
     (
-        df.repartition(*partition_by, F.pmod(F.hash("symbol"), F.lit(WRITERS)))
+        df.repartition(*partition_by, F.pmod(F.hash(spread), F.lit(WRITERS)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -42,8 +44,8 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
     )
 
 
-def merge_trade_batch(batch: DataFrame, batch_id: int, tables: str) -> None:
-    """Divert late trades, store accepted ones and rebuild the touched days' bars."""
+def store_trade_batch(batch: DataFrame, batch_id: int, tables: str) -> None:
+    """Divert late trades, store accepted ones and note the days they touch."""
     trades = bar_ops.normalize_trades(batch).persist()
     try:
         late = F.col("received_at") > bar_ops.late_cutoff(F.col("ts"))
@@ -55,24 +57,32 @@ def merge_trade_batch(batch: DataFrame, batch_id: int, tables: str) -> None:
         accepted = trades.where(~late & bar_ops.is_valid_trade()).select(
             "trade_id", "symbol", "ts", "price", "qty", "received_at"
         )
-        store = posixpath.join(tables, "accepted_trades")
-        _overwrite_partitions(
-            accepted.withColumns({"date": F.to_date("ts"), "batch_id": F.lit(batch_id)}),
-            store,
-            ["date", "batch_id"],
-        )
-        touched = accepted.select(F.to_date("ts").alias("date")).distinct()
-        day_trades = (
-            batch.sparkSession.read.parquet(store)
-            .join(touched, "date", "left_semi")
-            .drop("date", "batch_id")
-        )
-        rebuilt = bar_ops.trades_to_daily_bars(bar_ops.unique_trades(day_trades))
-        _overwrite_partitions(rebuilt.withColumn("day", F.col("date")), posixpath.join(tables, "bars"), ["day"])
+        accepted = accepted.withColumns({"date": F.to_date("ts"), "batch_id": F.lit(batch_id)})
+        _overwrite_partitions(accepted, posixpath.join(tables, "accepted_trades"), ["date", "batch_id"])
+        touched = accepted.select("date", "batch_id").distinct()
+        _overwrite_partitions(touched, posixpath.join(tables, "touched_days"), ["batch_id"], spread="date")
     finally:
         trades.unpersist()
 
 
+def rebuild_bars(spark: SparkSession, tables: str) -> None:
+    """Recompute the bars of every day that has stored trades of a later batch than its bars."""
+    touched, bars = posixpath.join(tables, "touched_days"), posixpath.join(tables, "bars")
+    if not sinks.table_exists(spark, touched):
+        return
+    due = spark.read.parquet(touched).groupBy("date").agg(F.max("batch_id").cast("long").alias("last_batch"))
+    if sinks.table_exists(spark, bars):
+        built = spark.read.schema("last_batch long, day date").parquet(bars)
+        built = built.groupBy(F.col("day").alias("date")).agg(F.max("last_batch").alias("built"))
+        due = due.join(built, "date", "left").where("built is null or built < last_batch").drop("built")
+    due = sinks.write_table(due, posixpath.join(tables, "due_days"))
+    if due.isEmpty():
+        return
+    trades = spark.read.parquet(posixpath.join(tables, "accepted_trades")).join(due, "date", "left_semi").drop("date", "batch_id")
+    rebuilt = bar_ops.trades_to_daily_bars(bar_ops.unique_trades(trades)).join(due, "date")
+    _overwrite_partitions(rebuilt.withColumn("day", F.col("date")), bars, ["day"])
+
+
 def run_trade_bars(
     spark: SparkSession,
     source_dir: str,
@@ -88,12 +98,13 @@ def run_trade_bars(
         .parquet(source_dir)
     )
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: merge_trade_batch(df, bid, tables))
+        stream.writeStream.foreachBatch(lambda df, bid: store_trade_batch(df, bid, tables))
         .option("checkpointLocation", posixpath.join(tables, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    rebuild_bars(spark, tables)
     bars = posixpath.join(tables, "bars")
     if not sinks.table_exists(spark, bars):
         return bar_ops.trades_to_daily_bars(spark.createDataFrame([], schemas.TRADES)).select(*bar_ops.TRADE_BAR_COLUMNS)

@@ -120,3 +120,32 @@ def test_a_trade_sent_again_too_late_is_not_missed(spark, tmp_path):
     ).to(schemas.TRADES).repartition(3).write.parquet(str(tmp_path / "trades.parquet"))
     (row,) = stream_trade_bars_late_report(spark, str(tmp_path)).collect()
     assert (row.late_trades, row.mean_hours_late) == (1, 12.0)
+
+
+def test_days_of_many_batches_are_built_once_and_a_stopped_run_is_made_up_for(spark, monkeypatch):
+    # Made-up trades: every file holds trades of the same two days, and one trade comes twice.
+    def land(src, n):
+        spark.sql(
+            f"""
+            select id trade_id, 'AAA' symbol, ts, {n + 1}D price, 1D qty, 'buy' side, 'X' venue, array('') conditions, ts received_at
+            from values (0L, timestamp_ntz'2024-05-01 10:00:00'), ({n + 1}L, timestamp_ntz'2024-05-02 10:00:0{n}') as t(id, ts)
+            """
+        ).to(schemas.TRADES).coalesce(1).write.mode("append").parquet(src)
+
+    src, tables = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    reads = []
+    build = bar_ops.trades_to_daily_bars
+    monkeypatch.setattr(bar_ops, "trades_to_daily_bars", lambda trades: reads.append(trades.count()) or build(trades))
+    for n in range(3):
+        land(src, n)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(trade_bars, "rebuild_bars", lambda *_: None)
+        trade_bars.run_trade_bars(spark, src, tables, files_per_batch=1)
+    reads.clear()
+    cols = ["date", "close", "trade_count"]
+    got = _rows(trade_bars.run_trade_bars(spark, src, tables, files_per_batch=1), cols)
+    assert [(str(d), n) for d, _, n in got] == [("2024-05-01", 1), ("2024-05-02", 3)] and got[1][1] == 3.0
+    assert reads == [4]
+    land(src, 3)
+    got = _rows(trade_bars.run_trade_bars(spark, src, tables, files_per_batch=1), cols)
+    assert [n for _, _, n in got] == [1, 4] and reads == [4, 5]
