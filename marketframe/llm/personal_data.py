@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -197,20 +198,44 @@ def _rare(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return least.join(most, "word").where(_missing_bits(F.col("most"), F.col("least")) <= GENERALISE).select("word")
 
 
+def _sightings(near: DataFrame) -> DataFrame:
+    """(value, word, seen): beside how many passages of a value a word stands, with edited copies of a passage counted once.
+
+    Two passages are copies if they share more than ``REACH`` words. Each is named after all
+    sets of that many words that it holds, and only the first passage of every such set counts, so no two passages are
+    compared. Shorter passages cannot be told from copies that break off; they count for words that no longer one has.
+    """
+    words = near.select("value", F.xxhash64("near").alias("id"), F.array_sort(F.array_distinct("near")).alias("w"))
+    sets = [
+        F.when(F.size("w") > places[-1], F.xxhash64(*[F.get("w", F.lit(i)) for i in places]))
+        for places in combinations(range(2 * REACH), REACH + 1)
+    ]
+    named = words.select("value", "id", F.explode(F.array_compact(F.array(*sets))).alias("part"))
+    first = F.min("id").over(Window.partitionBy("value", "part"))
+    copies = named.withColumn("first", first).where("id > first").select("value", "id").distinct()
+    own = words.join(copies, ["value", "id"], "left_anti").select("value", F.explode("w").alias("word"), F.size("w").alias("n"))
+    whole = F.count_if(F.col("n") > REACH)
+    return own.groupBy("value", "word").agg(F.when(whole > 0, whole).otherwise(F.count("*")).alias("seen"))
+
+
 def revealing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     """(value, word, bits): words that leave at most ``GENERALISE`` bits of a protected value unknown.
 
     ``found`` has ``text`` and ``spans`` of the documents with personal data; ``value`` is the value's token. A
-    word must stand beside the value in ``SIGHTINGS`` different passages and stand out there: in
-    edited copies of one passage all words recur together, so at most ``REACH`` words may come about as often.
+    word must stand beside the value in ``SIGHTINGS`` different passages. In edited copies of one passage
+    all words recur together, so where more than ``REACH`` words come about as often, copies are found and counted once.
     """
-    near = _contexts(found).distinct()
+    near = stored(_contexts(found).distinct())
     each = near.select("value", F.explode(F.array_distinct("near")).alias("word")).where(~F.startswith("word", F.lit(MARK)))
     pairs = each.groupBy("value", "word").agg(F.count("*").alias("together")).where(F.col("together") >= SIGHTINGS)
     # Words that come at least three quarters as often: log2(4/3) is 0.415.
     doublings = Window.partitionBy("value").orderBy(F.floor(1000 * F.log2("together")).cast("long"))
     crowd = F.count("*").over(doublings.rangeBetween(-416, Window.unboundedFollowing))
-    pairs = stored(pairs.withColumn("crowd", crowd).where(F.col("crowd") <= REACH).drop("crowd"))
+    pairs = stored(pairs.withColumn("crowd", crowd))
+    crowded = pairs.where(F.col("crowd") > REACH)
+    seen = _sightings(near.join(crowded.select("value").distinct(), "value", "left_semi")).where(F.col("seen") >= SIGHTINGS)
+    apart = crowded.join(seen, ["value", "word"], "left_semi")
+    pairs = stored(pairs.where(F.col("crowd") <= REACH).unionByName(apart).drop("crowd"))
     none = pairs.limit(0).select("value", "word", F.lit(0.0).alias("bits"))
     if pairs.isEmpty():
         return none

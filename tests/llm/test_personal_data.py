@@ -94,3 +94,13 @@ def test_added_spans_follow_by_kind(spark):
     texts += [f"{filler()} quaz al@x.org {filler()} zorb jo@x.org {filler()} quaz"]
     kinds = [s.kind for s in found(spark, texts)[15].spans]
     assert kinds == ["email", "email", "word", "word", "removed"]
+
+
+def test_many_words_that_reveal_one_value_are_all_hidden(spark):
+    rng = random.Random(13)
+    filler = lambda k: " ".join("".join(rng.choices(SYLLABLES, k=2)) for _ in range(k))
+    names = [f"alias{chr(97 + i)}" for i in range(7)]
+    texts = [f"{filler(8)} {n} shared@x.org {filler(8)}" for n in names for _ in range(60)]
+    texts += [filler(40) for _ in range(3000)]
+    hidden = {s.value for r in found(spark, texts).values() for s in r.spans if s.kind not in KINDS}
+    assert hidden == set(names)
