@@ -201,21 +201,31 @@ def _rare(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def _sightings(near: DataFrame) -> DataFrame:
     """(value, word, seen): beside how many passages of a value a word stands, with edited copies of a passage counted once.
 
-    Two passages are copies if they share more than ``REACH`` words. Each is named after all
-    sets of that many words that it holds, and only the first passage of every such set counts, so no two passages are
-    compared. Shorter passages cannot be told from copies that break off; they count for words that no longer one has.
+    Two passages of a word are copies if they share more than ``REACH`` words, that one included. Each is named after all
+    sets of that many words that it holds, and for the words of a set only the first passage that holds it counts, so no two
+    passages are compared. What a passage shares with those of other words takes nothing from its own. A passage of
+    fewer words is a copy if it is a stretch of a longer one.
     """
-    words = near.select("value", F.xxhash64("near").alias("id"), F.array_sort(F.array_distinct("near")).alias("w"))
+    words = near.select("value", "near", F.xxhash64("near").alias("id"), F.array_sort(F.array_distinct("near")).alias("w"))
+    whole, brief = words.where(F.size("w") > REACH), words.where(F.size("w") <= REACH)
     sets = [
-        F.when(F.size("w") > places[-1], F.xxhash64(*[F.get("w", F.lit(i)) for i in places]))
+        F.when(F.size("w") > places[-1], F.array(*[F.get("w", F.lit(i)) for i in places]))
         for places in combinations(range(2 * REACH), REACH + 1)
     ]
-    named = words.select("value", "id", F.explode(F.array_compact(F.array(*sets))).alias("part"))
-    first = F.min("id").over(Window.partitionBy("value", "part"))
-    copies = named.withColumn("first", first).where("id > first").select("value", "id").distinct()
-    own = words.join(copies, ["value", "id"], "left_anti").select("value", F.explode("w").alias("word"), F.size("w").alias("n"))
-    whole = F.count_if(F.col("n") > REACH)
-    return own.groupBy("value", "word").agg(F.when(whole > 0, whole).otherwise(F.count("*")).alias("seen"))
+    named = whole.select("value", "id", F.explode(F.array_compact(F.array(*sets))).alias("part"))
+    first = named.groupBy("value", "part").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = named.join(first, ["value", "part"]).where("id > first")
+    copies = later.select("value", "id", F.explode("part").alias("word")).distinct()
+    own = whole.select("value", "id", F.explode("w").alias("word")).join(copies, ["value", "id", "word"], "left_anti")
+    stretches = [
+        F.when(F.size("near") >= start + n, F.slice("near", start + 1, n))
+        for n in range(1, REACH + 1)
+        for start in range(2 * REACH - n + 1)
+    ]
+    held = whole.join(brief.select("value").distinct(), "value", "left_semi")
+    held = held.select("value", F.explode(F.array_compact(F.array(*stretches))).alias("near"))
+    apart = brief.join(held, ["value", "near"], "left_anti").select("value", "id", F.explode("w").alias("word"))
+    return own.unionByName(apart).groupBy("value", "word").agg(F.count("*").alias("seen"))
 
 
 def revealing_words(docs: DataFrame, found: DataFrame) -> DataFrame:

@@ -104,3 +104,16 @@ def test_many_words_that_reveal_one_value_are_all_hidden(spark):
     texts += [filler(40) for _ in range(3000)]
     hidden = {s.value for r in found(spark, texts).values() for s in r.spans if s.kind not in KINDS}
     assert hidden == set(names)
+
+
+def test_names_in_one_phrase_keep_their_other_passages(spark):
+    """A phrase that many names share, and passages at the edge of a text, take no sighting from a name."""
+    rng = random.Random(14)
+    filler = lambda k: " ".join("".join(rng.choices(SYLLABLES, k=3)) for _ in range(k))
+    names = [f"agent{chr(97 + i)}" for i in range(8)]
+    texts = [f"{filler(8)} please write to {n} desk@x.org about any open order {filler(8)}" for n in names]
+    texts += [f"{filler(8)} {n} desk@x.org {filler(8)}" for n in names[:4]]
+    texts += [f"{filler(1)} {n} desk@x.org" for n in names[4:]]
+    texts += [f"please write to someone about any open order {filler(20)}" for _ in range(100)]
+    hidden = {s.value for r in found(spark, texts).values() for s in r.spans if s.kind not in KINDS}
+    assert hidden == set(names)
