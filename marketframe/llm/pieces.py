@@ -10,8 +10,11 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from marketframe.llm.common import worker_cache
@@ -43,6 +46,10 @@ class PieceTokenizer:
         self.bare: dict[str, bytes] = {}
         #: Whether a space before a word belongs to its first token.
         self.spaced = self._ids([" a"]) != self._ids(["a"])
+        #: Ids of a line break, if it always parts from what stands on either side.
+        self.line = self._ids(["\n"])[0]
+        if self._ids(["a\na", "a.\n.a"]) != [self.line.join(self._ids(x)) for x in (["a", "a"], ["a.", ".a"])]:
+            self.line = None
         #: By id: whether a token starts a word that follows a space or, if spaces are dropped, ends a word.
         vocabulary = self.tokenizer.get_vocab()
         self.edge = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
@@ -51,22 +58,22 @@ class PieceTokenizer:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _many(self, texts: list[str]) -> list[bytes]:
-        """Ids of many short texts: joined by a special token, encoded at once and cut at its id."""
-        if not self.special:
+    def _many(self, texts: list[str], mark: str | None = None) -> list[bytes]:
+        """Ids of many short texts: joined by ``mark``, else by a special token, encoded at once and cut at its id."""
+        if not mark and not self.special:
             return self._ids(texts)
-        mark = self.special[0]
-        mark_id = self.tokenizer.token_to_id(mark)
+        mark = mark or self.special[0]
+        mark_ids = self._ids([mark])[0]
         out: list[bytes] = []
         for i in range(0, len(texts), 512):
             part = texts[i : i + 512]
-            ids = np.array(self.tokenizer.encode(mark.join(part), add_special_tokens=False).ids, "<u4")
-            cuts = np.flatnonzero(ids == mark_id)
+            raw = self._ids([mark.join(part)])[0]
+            ids = np.frombuffer(raw, "<u4")
+            cuts = np.flatnonzero(ids == int.from_bytes(mark_ids, "little"))
             if len(cuts) != len(part) - 1:  # a piece holds the mark itself
                 out += self._ids(part)
                 continue
             bounds = [-1, *cuts.tolist(), len(ids)]
-            raw = ids.tobytes()
             out += [raw[4 * a + 4 : 4 * b] for a, b in zip(bounds, bounds[1:])]
         return out
 
@@ -84,29 +91,48 @@ class PieceTokenizer:
             out += [raw[4 * a : 4 * b] for a, b in zip(bounds, bounds[1:])]
         return out
 
+    def _learn_lines(self, cache: dict[str, bytes], new: set[str], lead: str) -> set[str]:
+        """Add the ``new`` pieces that single line breaks cut into words; returns the others."""
+        if self.line is None:
+            return new
+        lines = {p: words for p in new if "\n" in p and (words := p.split("\n")) == p.split()}
+        if lines:
+            rest = self.bare if self.spaced else cache
+            self._learn(cache, self._recalled(cache, {words[0] for words in lines.values()}), lead)
+            self._learn(rest, self._recalled(rest, set(chain.from_iterable(words[1:] for words in lines.values()))), "")
+            for piece, (first, *others) in lines.items():
+                cache[piece] = self.line.join([cache[first], *map(rest.__getitem__, others)])
+        return new.difference(lines)
+
+    def _recalled(self, cache: dict[str, bytes], pieces: set[str]) -> set[str]:
+        """Take ``pieces`` that were set aside back into ``cache``; returns those that it still lacks."""
+        pieces = pieces.difference(cache)
+        if cache is self.bare and self.spaced:
+            return pieces
+        again = self.aside.keys() & pieces
+        cache.update((p, self.aside[p]) for p in again)
+        return pieces - again
+
     def _learn(self, cache: dict[str, bytes], new: set[str], lead: str) -> None:
         """Add ``new`` pieces to ``cache``; a word and the marks after it are learnt apart."""
-        follows = bool(lead) or not self.spaced
-        plain = {p for p in new if p.isalpha()} if follows else set()
-        new = new - plain
+        new = self._learn_lines(cache, new, lead)
+        letters = {p for p in new if p.isalpha()}
         whole, cut, joined = [], [], "\n".join(new)
         special = [s for s in self.special if s in joined]
-        for piece in new:
+        for piece in new - letters:
             word = piece.rstrip(MARKS)
             if word and len(word) < len(piece) and word[-1].isalpha() and not (special and any(s in piece for s in special)):
                 cut.append((piece, word, piece[len(word) :]))
             else:
                 whole.append(piece)
-        words = {w for _, w, _ in cut}.difference(cache, whole, plain)
-        if follows:
-            again = words.intersection(self.aside)
-            cache.update((w, self.aside[w]) for w in again)
-            words -= again
-            letters = {w for w in words if w.isalpha()}
-            words -= letters
-            plain = list(plain | letters)
+        words = self._recalled(cache, {w for _, w, _ in cut}.difference(whole, letters))
+        plain = {w for w in words if w.isalpha()}
+        whole += words - plain
+        plain = list(plain | letters)
+        if lead or not self.spaced:
             cache.update(zip(plain, self._words(plain)))
-        whole += words
+        else:
+            cache.update(zip(plain, self._many(plain, "\n" if self.line and len(self.line) == 4 else None)))
         cache.update(zip(whole, self._many([lead + p for p in whole])))
         ends = list({m for _, _, m in cut}.difference(self.bare))
         self.bare.update(zip(ends, self._many(ends)))
@@ -120,18 +146,35 @@ class PieceTokenizer:
         if len(self.bare) > KNOWN_PIECES:
             self.bare.clear()
         lead = " " if self.spaced else ""
-        new = set().union(*(t[1:] for t in texts)).difference(self.known)
-        again = new.intersection(self.aside)
-        self.known.update((p, self.aside[p]) for p in again)
-        self._learn(self.known, new.difference(again), lead)
+        self._learn(self.known, self._recalled(self.known, set().union(*(t[1:] for t in texts))), lead)
         self._learn(self.bare, {t[0] for t in texts}.difference(self.bare), "")
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; null has none."""
-        cut = [pieces_of(t or "") for t in texts]
-        self.prepare(cut)
-        look = self.known.__getitem__
-        return [np.frombuffer(self.bare[t[0]] + b"".join(map(look, t[1:])), "<u4") for t in cut]
+        if not texts:
+            return []
+        cut = pc.split_pattern(pa.array([t or "" for t in texts], pa.string()), " ")
+        pieces = cut.values.dictionary_encode()
+        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if not all(different) or any(p[0].isspace() for p in different):  # some space stands before white space
+            cut = pa.array([pieces_of(t or "") for t in texts], pa.list_(pa.string()))
+            pieces = cut.values.dictionary_encode()
+            different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # Each different piece is looked up once; its ids are then copied to all its places.
+        places, bounds = pieces.indices.to_numpy().astype(np.int64), cut.offsets.to_numpy()
+        firsts = [different[i] for i in places[bounds[:-1]].tolist()]
+        places[bounds[:-1]] = np.arange(len(different), len(different) + len(firsts))
+        found = list(map(self.known.get, different))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        self.prepare([["", *(different[i] for i in new)], *([f] for f in firsts)])
+        for i in new:
+            found[i] = self.known[different[i]]
+        found += map(self.bare.__getitem__, firsts)
+        counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, counts = (np.cumsum(counts) - counts)[places], counts[places]
+        after = np.cumsum(counts)
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(starts - after + counts, counts) + np.arange(after[-1])]
+        return np.split(ids, after[bounds[1:-1] - 1])
 
 
 def worker_tokenizer(definition: str) -> PieceTokenizer:

@@ -27,3 +27,28 @@ def test_odd_texts_get_the_ids_of_the_whole_text(name):
         part = texts[start : start + 100]
         expected = [whole.encode(t, add_special_tokens=False).ids for t in part]
         assert [ids.tolist() for ids in pieces.encode(part)] == expected
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_around_line_breaks_are_encoded_once(name):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        pieces = PieceTokenizer(f.read())
+    plain, sent = pieces.tokenizer, []
+
+    class Counting:
+        def encode(self, text, **options):
+            sent.append(text)
+            return plain.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+        def __getattr__(self, name):
+            return getattr(plain, name)
+
+    pieces.tokenizer = Counting()
+    words = [a + b + c for a in "krst" for b in "aeiou" for c in "nl"]
+    texts = [" ".join(f"{a}.\n{b}" for b in words) for a in words]
+    pieces.encode(texts)
+    assert sum(map(len, sent)) < sum(map(len, texts)) / 4
